@@ -41,28 +41,25 @@ def _tag(group: str) -> str:
     return group.lower().replace(" ", "_")
 
 
-def cell_aggregates(levels: DataFrame, groups=GROUPS) -> list[Column]:
-    """Per (group, level): number of rows `c_<g>_<j>` and share sum `s_<g>_<j>`."""
-    aggs = []
-    for g in groups:
-        for j in LEVELS:
-            hit = (F.col("student_group") == g) & (F.col("performance_level") == j)
-            aggs.append(F.count(F.when(hit, 1)).alias(f"c_{_tag(g)}_{j}"))
-            aggs.append(F.sum(F.when(hit, F.col("prop"))).alias(f"s_{_tag(g)}_{j}"))
-    return aggs
+def _hit(group: str, level: int) -> Column:
+    return (F.col("student_group") == group) & (F.col("performance_level") == level)
 
 
 def cumulative_points(group: str) -> list[Column]:
-    """The cumulative shares X_1..X_4 of a group from the cell aggregates; NULL where a level is absent."""
-    t = _tag(group)
+    """Aggregate expressions X_1..X_4 of a group: share sum up to level j, NULL when level j has no row."""
     pts = []
-    running = F.lit(0.0)
     for j in LEVELS:
-        running = running + F.coalesce(F.col(f"s_{t}_{j}"), F.lit(0.0))
-        pts.append(F.when(F.col(f"c_{t}_{j}") > 0, running))
+        upto = (F.col("student_group") == group) & (F.col("performance_level") <= j)
+        present = F.count(F.when(_hit(group, j), 1)) > 0
+        pts.append(F.when(present, F.sum(F.when(upto, F.col("prop")))))
     return pts
 
 
+def single_cells(group: str) -> Column:
+    """Aggregate predicate: no (group, level) cell of the unit holds more than one row."""
+    return F.greatest(*[F.count(F.when(_hit(group, j), 1)) for j in LEVELS]) <= 1
+
+
 def auc_expression(x: list[Column], y: list[Column]) -> Column:
     """Trapezoid area under the paired ECDF through (0,0), (X_1,Y_1) .. (X_4,Y_4)."""
     xs = [F.lit(0.0)] + x
@@ -74,21 +71,33 @@ def auc_expression(x: list[Column], y: list[Column]) -> Column:
     return area
 
 
-def gap_expression(focal: str, reference: str) -> Column:
-    """V for a pair of groups; NULL when a point is missing or a (group, level) cell is duplicated."""
-    auc = auc_expression(cumulative_points(focal), cumulative_points(reference))
-    single = None
-    for g in (focal, reference):
-        for j in LEVELS:
-            ok = F.col(f"c_{_tag(g)}_{j}") <= 1
-            single = ok if single is None else single & ok
-    return F.when(single, F.lit(SQRT2) * inv_norm_cdf(auc))
+def pair_auc(focal: str, reference: str) -> Column:
+    """Aggregate expression: AUC of a pair; NULL when a point is missing or a cell is duplicated."""
+    area = auc_expression(cumulative_points(focal), cumulative_points(reference))
+    return F.when(single_cells(focal) & single_cells(reference), area)
+
+
+def defined(auc: Column) -> Column:
+    """True when V is defined (not NULL): the AUC is a number inside [0, 1]."""
+    return auc.isNotNull() & ~F.isnan(auc) & (auc >= 0) & (auc <= 1)
+
 
+def gap_from_auc(auc: Column) -> Column:
+    """V = sqrt(2) * Phi^-1(AUC)."""
+    return F.lit(SQRT2) * inv_norm_cdf(auc)
 
-def unit_cells(levels: DataFrame) -> DataFrame:
-    """One row per unit with the 40 cell aggregates (the shared pass behind all gaps)."""
-    return (levels.where(F.col("student_group").isin(*GROUPS))
-            .groupBy(*UNIT_KEYS).agg(*cell_aggregates(levels)))
+
+# The AUCs are result expressions of the unit aggregation, so later filters and the quantile
+# expression refer to aggregate output columns and never inline the AUC formula (Catalyst does
+# not push a filter below an aggregate on its results). This keeps generated code small.
+
+
+def unit_aucs(levels: DataFrame, gaps=GAPS) -> DataFrame:
+    """One row per unit with `auc_<gap>` for each requested gap: the shared pass behind all gaps."""
+    groups = sorted({g for _, f, r, _ in gaps for g in (f, r)})
+    return (levels.where(F.col("student_group").isin(*groups))
+            .groupBy(*UNIT_KEYS)
+            .agg(*[pair_auc(f, r).alias(f"auc_{c}") for c, f, r, _ in gaps]))
 
 
 def gap_table(levels: DataFrame) -> DataFrame:
@@ -97,19 +106,23 @@ def gap_table(levels: DataFrame) -> DataFrame:
     Keeps units with a non-null district_id and at least one non-null gap (infinite gaps
     count as present).
     """
-    cells = unit_cells(levels)
-    out = cells.select(*UNIT_KEYS, *[gap_expression(f, r).alias(col) for col, f, r, _ in GAPS])
-    any_gap = F.col("v_hisp").isNotNull() | F.col("v_black").isNotNull() | F.col("v_econ").isNotNull()
-    return out.where(F.col("district_id").isNotNull() & any_gap)
+    aucs = unit_aucs(levels)
+    any_gap = None
+    for c, _, _, _ in GAPS:
+        d = defined(F.col(f"auc_{c}"))
+        any_gap = d if any_gap is None else any_gap | d
+    kept = aucs.where(F.col("district_id").isNotNull() & any_gap)
+    return kept.select(*UNIT_KEYS, *[
+        F.when(defined(F.col(f"auc_{c}")), gap_from_auc(F.col(f"auc_{c}"))).alias(c) for c, _, _, _ in GAPS
+    ])
 
 
 def single_gap(levels: DataFrame, column: str) -> DataFrame:
     """One gap (v_hisp, v_black or v_econ) per unit, only units where it is defined."""
-    focal, reference = next((f, r) for c, f, r, _ in GAPS if c == column)
-    rows = levels.where(F.col("student_group").isin(focal, reference))
-    cells = rows.groupBy(*UNIT_KEYS).agg(*cell_aggregates(rows, (focal, reference)))
-    out = cells.select(*UNIT_KEYS, gap_expression(focal, reference).alias(column))
-    return out.where(F.col(column).isNotNull() & F.col("district_id").isNotNull())
+    gap = [g for g in GAPS if g[0] == column]
+    aucs = unit_aucs(levels, gap)
+    kept = aucs.where(F.col("district_id").isNotNull() & defined(F.col(f"auc_{column}")))
+    return kept.select(*UNIT_KEYS, gap_from_auc(F.col(f"auc_{column}")).alias(column))
 
 
 def paired_ecdf_points(levels: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ def build_session(master: str = "local[*]", app: str = "ordgap", shuffle_partiti
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    if master.startswith("local"):
+        conf.setdefault("spark.driver.memory", "8g")
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
