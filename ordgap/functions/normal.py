@@ -56,6 +56,46 @@ def inv_norm_cdf(p: Column) -> Column:
     )
 
 
+def with_inv_norm_cdf(df, columns: dict[str, str], keep: list[str] | None = None):
+    """Add `dst = Phi^-1(src)` for each (src, dst) pair, as a chain of small projections.
+
+    The quantile refers to its argument and to intermediate values many times. Computing the
+    intermediates (q, r, the six polynomials) as columns of separate projections keeps every
+    generated method small; Catalyst does not collapse a projection whose non-trivial columns are
+    used more than once by the next one. Values equal `inv_norm_cdf` exactly.
+    """
+    base = list(df.columns) if keep is None else list(keep)
+    tags = {src: f"_n{i}" for i, src in enumerate(columns)}
+    s1 = df.select(*base, *[c for src, t in tags.items() for c in (
+        F.col(src).alias(f"{t}p"), (F.col(src) - F.lit(0.5)).alias(f"{t}q"),
+        F.least(F.col(src), F.lit(1.0) - F.col(src)).alias(f"{t}t"))])
+    s2 = s1.select(*base, *[c for t in tags.values() for c in (
+        F.col(f"{t}p"), F.col(f"{t}q"),
+        (F.lit(0.180625) - F.col(f"{t}q") * F.col(f"{t}q")).alias(f"{t}rc"),
+        F.sqrt(-F.log(F.when(F.col(f"{t}t") > 0, F.col(f"{t}t")))).alias(f"{t}r"))])
+    s3 = s2.select(*base, *[c for t in tags.values() for c in (
+        F.col(f"{t}p"), F.col(f"{t}q"), F.col(f"{t}rc"), F.col(f"{t}r"),
+        (F.col(f"{t}r") - F.lit(1.6)).alias(f"{t}r1"), (F.col(f"{t}r") - F.lit(5.0)).alias(f"{t}r2"))])
+    s4 = s3.select(*base, *[c for t in tags.values() for c in (
+        F.col(f"{t}p"), F.col(f"{t}q"), F.col(f"{t}r"),
+        (F.col(f"{t}q") * _horner(A, F.col(f"{t}rc")) / _horner(B, F.col(f"{t}rc"))).alias(f"{t}central"),
+        (_horner(C, F.col(f"{t}r1")) / _horner(D, F.col(f"{t}r1"))).alias(f"{t}mid"),
+        (_horner(E, F.col(f"{t}r2")) / _horner(FF, F.col(f"{t}r2"))).alias(f"{t}far"))])
+    out = []
+    for src, t in tags.items():
+        p, q = F.col(f"{t}p"), F.col(f"{t}q")
+        tail = F.when(F.col(f"{t}r") <= 5.0, F.col(f"{t}mid")).otherwise(F.col(f"{t}far"))
+        out.append(
+            F.when(p.isNull() | F.isnan(p) | (p < 0) | (p > 1), F.lit(None).cast("double"))
+            .when(p == 0, F.lit(float("-inf")))
+            .when(p == 1, F.lit(float("inf")))
+            .when(F.abs(q) <= 0.425, F.col(f"{t}central"))
+            .when(q < 0, -tail)
+            .otherwise(tail)
+            .alias(columns[src]))
+    return s4.select(*base, *out)
+
+
 def _horner_sql(coefs, x: str) -> str:
     acc = repr(float(coefs[-1]))
     for c in reversed(coefs[:-1]):

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordgap.functions.normal import inv_norm_cdf
+from ordgap.functions.normal import inv_norm_cdf, with_inv_norm_cdf
 from ordgap.functions.text import pad_school_id
 from ordgap.operators.harmonize import UNIT_KEYS
 
@@ -112,9 +112,8 @@ def gap_table(levels: DataFrame) -> DataFrame:
         d = defined(F.col(f"auc_{c}"))
         any_gap = d if any_gap is None else any_gap | d
     kept = aucs.where(F.col("district_id").isNotNull() & any_gap)
-    return kept.select(*UNIT_KEYS, *[
-        F.when(defined(F.col(f"auc_{c}")), gap_from_auc(F.col(f"auc_{c}"))).alias(c) for c, _, _, _ in GAPS
-    ])
+    q = with_inv_norm_cdf(kept, {f"auc_{c}": f"z_{c}" for c, _, _, _ in GAPS}, keep=UNIT_KEYS)
+    return q.select(*UNIT_KEYS, *[(F.lit(SQRT2) * F.col(f"z_{c}")).alias(c) for c, _, _, _ in GAPS])
 
 
 def single_gap(levels: DataFrame, column: str) -> DataFrame:
@@ -122,7 +121,8 @@ def single_gap(levels: DataFrame, column: str) -> DataFrame:
     gap = [g for g in GAPS if g[0] == column]
     aucs = unit_aucs(levels, gap)
     kept = aucs.where(F.col("district_id").isNotNull() & defined(F.col(f"auc_{column}")))
-    return kept.select(*UNIT_KEYS, gap_from_auc(F.col(f"auc_{column}")).alias(column))
+    q = with_inv_norm_cdf(kept, {f"auc_{column}": "_z"}, keep=UNIT_KEYS)
+    return q.select(*UNIT_KEYS, (F.lit(SQRT2) * F.col("_z")).alias(column))
 
 
 def paired_ecdf_points(levels: DataFrame) -> DataFrame:
