@@ -92,3 +92,57 @@ def gap_panel(spark: SparkSession, root: str) -> DataFrame:
 def gap_panel_long(spark: SparkSession, root: str) -> DataFrame:
     return stages.long_panel(spark, root).orderBy(
         *[F.col(c).asc_nulls_last() for c in ("state", "year", "district_id", "school_id", "content", "gap_group")])
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+SCHOOL_GEOCODE_SQL = """
+WITH ids AS (
+  SELECT DISTINCT state, year, school_id, ncessch FROM (
+    SELECT state_abbr AS state, year, ncessch,
+           CASE WHEN year = '1415' THEN st_schid
+                WHEN year = '1516' THEN string_split(st_schid, '-')[2]
+                WHEN year IN ('1617', '1718') THEN string_split(st_schid, '-')[3] END AS school_id
+    FROM (SELECT DISTINCT *, regexp_replace(survey_year, '20|-', '', 'g') AS year FROM school_directory
+          WHERE state_abbr IN ('CA', 'OR', 'WA'))))
+SELECT i.state, i.year, i.school_id, i.ncessch, l.lat, l.lon, l.city, l.cnty, l.nmcnty,
+       CASE WHEN l.ncessch IS NULL THEN NULL WHEN l.cbsatype = '1' THEN 'Metropolitan'
+            WHEN l.cbsatype = '2' THEN 'Micropolitan' ELSE 'Non-CBSA' END AS cbsatype,
+       l.cbsa, l.nmcbsa
+FROM ids i LEFT JOIN school_locations l ON l.state = i.state AND l.ncessch = i.ncessch
+"""
+
+_OR_GROUPS = """CASE student_group WHEN 'Black/African American' THEN 'Black' WHEN 'Hispanic/Latino' THEN 'Hispanic'
+  WHEN 'White' THEN 'White' WHEN 'Econo. Disadvantaged' THEN 'Econ Dis'
+  WHEN 'Total Population (All Students)' THEN 'Total Pop' END"""
+
+
+def _or_number(c: str) -> str:
+    v = f"(CASE WHEN {c} IN ('*', '-', '--', '') THEN NULL ELSE {c} END)"
+    return f"TRY_CAST(NULLIF(replace(regexp_extract({v}, '-?[0-9][0-9,]*\\.?[0-9]*', 0), ',', ''), '') AS DOUBLE)"
+
+
+INGEST_OR_LEVELS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM or_scores),
+g AS (
+  SELECT district, district_id, school, school_id,
+         CASE WHEN contains(source_file, '_ela_') THEN 'ELA' ELSE 'Math' END AS content,
+         NULLIF(regexp_extract(source_file, '(\\d{{4}})\\.xlsx', 1), '') AS year,
+         {_OR_GROUPS} AS student_group,
+         CAST(TRY_CAST(NULLIF(replace(regexp_extract(grade_level, '-?[0-9][0-9,]*\\.?[0-9]*', 0), ',', ''), '')
+              AS DOUBLE) AS INTEGER) AS grade,
+         {_or_number('number_level_1')} AS n1, {_or_number('number_level_2')} AS n2,
+         {_or_number('number_level_3')} AS n3, {_or_number('number_level_4')} AS n4
+  FROM r),
+l AS (
+  SELECT * EXCLUDE (n1, n2, n3, n4), 1 AS performance_level, n1 AS num FROM g
+  UNION ALL SELECT * EXCLUDE (n1, n2, n3, n4), 2, n2 FROM g
+  UNION ALL SELECT * EXCLUDE (n1, n2, n3, n4), 3, n3 FROM g
+  UNION ALL SELECT * EXCLUDE (n1, n2, n3, n4), 4, n4 FROM g),
+t AS (
+  SELECT *, sum(num) OVER (PARTITION BY year, district_id, school_id, content, grade, student_group) AS n
+  FROM l WHERE student_group IS NOT NULL AND num IS NOT NULL)
+SELECT 'OR' AS state, year, district, district_id, school, school_id, content, student_group, grade,
+       performance_level, n, num / NULLIF(n, 0) AS prop
+FROM t
+"""

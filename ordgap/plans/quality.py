@@ -157,3 +157,69 @@ def restated_rows_audit(spark: SparkSession, root: str) -> DataFrame:
     history = stages.materialize(spark, root, "score_history",
                                  lambda: restate.superseded_rows(t["ca_scores"], t["wa_scores"]))
     return restate.restatement_audit(history)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+_TOKENS = "('*', '-', '--', '')"
+_NUM = "TRY_CAST(NULLIF(replace(regexp_extract({c}, '-?[0-9][0-9,]*\\.?[0-9]*', 0), ',', ''), '') AS DOUBLE)"
+
+
+def _frequency_sql(table: str, column: str) -> str:
+    value = f"CASE WHEN {column} IN {_TOKENS} THEN NULL ELSE {column} END"
+    return (f"SELECT value, {_NUM.format(c='value')} AS value_num, count(*) AS rows "
+            f"FROM (SELECT {value} AS value FROM {table}) GROUP BY value")
+
+
+QA_OR_PARTICIPANTS_FREQUENCY_SQL = _frequency_sql("or_scores", "number_of_participants")
+QA_WA_EXPECTED_FREQUENCY_SQL = _frequency_sql("wa_scores", "count_expected_incl_passed")
+
+_CA_PRESENT = " + ".join(
+    f"(CASE WHEN {c} IS NOT NULL AND {c} NOT IN {_TOKENS} THEN 1 ELSE 0 END)"
+    for c in ("percentage_standard_exceeded", "percentage_standard_met",
+              "percentage_standard_nearly_met", "percentage_standard_not_met"))
+
+QA_CA_SCORED_FREQUENCY_SQL = (
+    f"SELECT value, {_NUM.format(c='value')} AS value_num, sum(w) AS rows FROM ("
+    f"SELECT CASE WHEN students_with_scores IN {_TOKENS} THEN NULL ELSE students_with_scores END AS value, "
+    f"{_CA_PRESENT} AS w FROM ca_scores) GROUP BY value")
+
+QA_SINGLE_STUDENT_SCHOOLS_SQL = (
+    f"SELECT count(DISTINCT school_code) AS schools FROM ca_scores "
+    f"WHERE students_with_scores = '1' AND ({_CA_PRESENT}) > 0")
+
+QA_DISTINCT_SCHOOLS_RAW_SQL = """
+SELECT 'CA' AS state, count(DISTINCT school_code) AS schools FROM ca_scores
+UNION ALL SELECT 'OR', count(DISTINCT school_id) FROM or_scores
+UNION ALL SELECT 'WA', count(DISTINCT school_code) FROM wa_scores
+"""
+
+QA_UNKNOWN_SUBGROUPS_SQL = """
+SELECT subgroup_id, count(*) AS rows FROM ca_scores s
+WHERE NOT EXISTS (SELECT 1 FROM ca_subgroups g WHERE g.subgroup_id = s.subgroup_id)
+GROUP BY subgroup_id
+"""
+
+_CA_YEAR = ("lpad(((TRY_CAST(regexp_extract(source_file, 'results_ca(\\d{4})', 1) AS INTEGER) - 1) % 100)::VARCHAR, 2, '0')"
+            " || lpad((TRY_CAST(regexp_extract(source_file, 'results_ca(\\d{4})', 1) AS INTEGER) % 100)::VARCHAR, 2, '0')")
+
+CA_SCHOOL_NAME_HISTORY_SQL = f"""
+SELECT district_code, school_code, count(DISTINCT school_name) AS names,
+       min(year) AS first_year, max(year) AS last_year
+FROM (SELECT *, {_CA_YEAR} AS year FROM ca_entities WHERE school_code <> '0000000')
+GROUP BY district_code, school_code
+HAVING count(DISTINCT school_name) > 1
+"""
+
+_DIRECTORY_IDS = """
+SELECT state_abbr AS state, year, st_schid, ncessch,
+       CASE WHEN year = '1415' THEN st_schid
+            WHEN year = '1516' THEN string_split(st_schid, '-')[2]
+            WHEN year IN ('1617', '1718') THEN string_split(st_schid, '-')[3] END AS school_id
+FROM (SELECT *, regexp_replace(survey_year, '20|-', '', 'g') AS year FROM {source}
+      WHERE state_abbr IN ('CA', 'OR', 'WA'))
+"""
+
+QA_DIRECTORY_ID_WIDTH_SQL = (
+    "SELECT state, length(school_id)::INTEGER AS id_length, count(*) AS rows FROM ("
+    + _DIRECTORY_IDS.format(source="school_directory") + ") GROUP BY state, length(school_id)")
