@@ -144,19 +144,30 @@ def invalid_score_values(spark: SparkSession, root: str) -> DataFrame:
     return qa.invalid_value_counts(quarantined)
 
 
+def _score_versions(spark: SparkSession, root: str) -> DataFrame:
+    t = stages.sources(spark, root)
+    return stages.materialize(spark, root, "score_versions",
+                              lambda: restate.score_versions(t["ca_scores"], t["wa_scores"]),
+                              partition_by=("state",))
+
+
+def _score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Superseded distinct rows (the history table), written once."""
+    versions = _score_versions(spark, root)
+    return stages.materialize(spark, root, "score_history",
+                              lambda: versions.where(F.col("version_rank") > 1).drop("versions"))
+
+
 def latest_score_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current row per natural key of the CA and WA landings (the current-rows table)."""
-    t = stages.sources(spark, root)
-    stages.materialize(spark, root, "score_history", lambda: restate.superseded_rows(t["ca_scores"], t["wa_scores"]))
-    return stages.materialize(spark, root, "score_current",
-                              lambda: restate.current_rows(t["ca_scores"], t["wa_scores"]))
+    _score_history(spark, root)
+    versions = _score_versions(spark, root)
+    return stages.materialize(spark, root, "score_current", lambda: versions.where(F.col("version_rank") == 1)
+                              .select("state", "key_text", "source_file", "loaded_at", "versions"))
 
 
 def restated_rows_audit(spark: SparkSession, root: str) -> DataFrame:
-    t = stages.sources(spark, root)
-    history = stages.materialize(spark, root, "score_history",
-                                 lambda: restate.superseded_rows(t["ca_scores"], t["wa_scores"]))
-    return restate.restatement_audit(history)
+    return restate.restatement_audit(_score_history(spark, root))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------
