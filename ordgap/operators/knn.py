@@ -57,7 +57,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
              train_tie: list[str], query_key: list[str], payload: list[str] = (),
              grid_scale: DataFrame | None = None, score_scale: DataFrame | None = None,
              score_scale_keys: list[str] = (), exclude: tuple[str, str] | None = None,
-             max_rounds: int = 40, cell_cap: int = 2048) -> DataFrame:
+             max_rounds: int = 40, cell_cap: int | None = None) -> DataFrame:
     """The k nearest training rows of every query row.
 
     train: group + train_tie + features + payload columns. query: group + query_key + features
@@ -122,8 +122,9 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
               .agg(F.count(F.lit(1)).alias("_m"))
               .groupBy(*group).agg(F.max("_m").alias("_mmax")))
     stats = stats.join(cells0, group, "left")
-    # Halve the start cell until the densest cell holds at most `cell_cap` training rows.
-    cap = float(max(cell_cap, k))
+    # Halve the start cell until the densest cell holds at most `cell_cap` training rows
+    # (default 4k: a query then meets at most 9 * 4k candidates in 2-d).
+    cap = float(max(cell_cap if cell_cap is not None else 4 * k, k, 16))
     refine = F.greatest(F.lit(0.0), F.ceil(F.log2(F.col("_mmax") / F.lit(cap)) / F.lit(float(d))))
     stats = stats.withColumn("_h", F.col("_h0") / F.pow(F.lit(2.0), refine))
     stats = stats.select(*group, "_h", "_span")
