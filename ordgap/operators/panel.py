@@ -68,19 +68,30 @@ def geocoded_gaps(gaps: DataFrame, geocode: DataFrame, totals: DataFrame) -> Dat
     return g.select(*PANEL_COLUMNS)
 
 
-def fill_coordinates(panel: DataFrame) -> DataFrame:
-    """Carry each school's last known lat and lon forward to its later rows that lack them.
+def fill_coordinates(panel: DataFrame, direction: str = "down") -> DataFrame:
+    """Fill each school's missing lat and lon from its other rows.
 
     Rows of a school (state, school_id) are ordered by year, content, grade (NULL last) and
-    national id; each coordinate is filled independently and known values never change.
+    national id. `direction='down'` carries the last known value forward to later rows only;
+    `direction='any'` also fills leading rows from the school's first known value. Each
+    coordinate is filled independently and known values never change.
     """
-    w = (Window.partitionBy("state", "school_id")
-         .orderBy(F.col("year").asc_nulls_last(), F.col("content").asc_nulls_last(),
-                  F.col("grade").asc_nulls_last(), F.col("ncessch").asc_nulls_last())
+    order = [F.col("year").asc_nulls_last(), F.col("content").asc_nulls_last(),
+             F.col("grade").asc_nulls_last(), F.col("ncessch").asc_nulls_last()]
+    w = (Window.partitionBy("state", "school_id").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lat = F.last("lat", ignorenulls=True).over(w)
+    lon = F.last("lon", ignorenulls=True).over(w)
+    if direction == "any":
+        whole = (Window.partitionBy("state", "school_id").orderBy(*order)
+                 .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        lat = F.coalesce(lat, F.first("lat", ignorenulls=True).over(whole))
+        lon = F.coalesce(lon, F.first("lon", ignorenulls=True).over(whole))
+    elif direction != "down":
+        raise ValueError(f"direction must be 'down' or 'any', not {direction!r}")
     return (panel
-            .withColumn("_lat", F.last("lat", ignorenulls=True).over(w))
-            .withColumn("_lon", F.last("lon", ignorenulls=True).over(w))
+            .withColumn("_lat", lat)
+            .withColumn("_lon", lon)
             .withColumn("filled", (F.col("lat").isNull() & F.col("_lat").isNotNull())
                         | (F.col("lon").isNull() & F.col("_lon").isNotNull()))
             .withColumn("lat", F.coalesce("lat", "_lat"))

@@ -50,3 +50,12 @@ def test_latest_version_rules(spark):
     assert r[("k1", 1)] == ("f_v4", "12", 2) and r[("k1", 2)] == ("f_v3", "10", 2)
     assert r[("k2", 1)] == ("f_b", "6", 2)
     assert len(r) == 4
+
+
+def test_fill_any_direction_fills_leading_rows(spark):
+    rows = [("OR", "7", "1415", "ELA", 3, None, None, None),
+            ("OR", "7", "1516", "ELA", 3, None, 44.0, -123.0)]
+    df = spark.createDataFrame(rows, "state string, school_id string, year string, content string, grade int, "
+                                     "ncessch string, lat double, lon double")
+    out = {r.year: (r.lat, r.lon, r.filled) for r in fill_coordinates(df, direction="any").collect()}
+    assert out["1415"] == (44.0, -123.0, True) and out["1516"] == (44.0, -123.0, False)
