@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordgap.llm.mixing import mix_sources
 from ordgap.llm.packing import pack, token_pieces
+from ordgap.llm.secret_scan import Rule, find_secrets
 from ordgap.llm.token_files import read_token_files, with_starts, write_token_files
-from ordgap.llm.tokens import tokenizer_spec
+from ordgap.llm.tokens import tokenizer_file
+from ordgap.llm.unigram_counts import count_tokens
+from ordgap.llm.warc import read_warc, write_warc
 from ordgap.session import scratch_path
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
+SOURCE_WEIGHTS = (3, 1, 2)
+SECRET_RULES = [
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+         group=2, min_chars=12),
+    Rule("access", "AKIA[A-Z0-9]{14,}"),
+    Rule("hex", "[0-9a-f]{16,}"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,13 +33,41 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def token_id_digests(spark: SparkSession, root: str) -> DataFrame:
     """Write the documents' token-id files, read them back and digest each document's ids."""
     path = scratch_path(spark, "token-files")
-    write_token_files(table(spark, root, "documents"), path, tokenizer_spec(), end_id=1)
+    write_token_files(table(spark, root, "documents"), path, tokenizer_file(WORD_TOKENIZER), end_id=1)
     digests = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences; one row per piece, with a digest of its ids."""
-    pieces = token_pieces(table(spark, root, "documents"), tokenizer_spec(), SEQUENCE_LENGTH, end_id=0)
+    pieces = token_pieces(table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH,
                 order_by=["doc_id", "piece"])
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words to take from each document when the sources are mixed to one and a half times the corpus."""
+    return mix_sources(table(spark, root, "documents"), SOURCE_WEIGHTS, total_share=1.5, max_epochs=2)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts per kind, the spans and their digest."""
+    found = find_secrets(table(spark, root, "documents"), SECRET_RULES)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}")
+              for r in SECRET_RULES]
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of unigram tokens of every document, to size training runs."""
+    return count_tokens(table(spark, root, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the pages as WARC files, read them back and list each page's payload and record."""
+    path = scratch_path(spark, "warc")
+    write_warc(table(spark, root, "pages"), path)
+    return read_warc(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

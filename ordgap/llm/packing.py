@@ -27,7 +27,7 @@ from ordgap.llm.tokens import small_batches, word_ids
 PLACE_COLUMNS = ["length", "first_rank", "sequence_id", "copies", "offset"]
 
 
-def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int,
+def token_pieces(docs: DataFrame, spec: bytes, capacity: int, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids): token ids of whole texts in pieces of at most `capacity`.
 

@@ -65,7 +65,7 @@ def _ranked_tokens(encoded: DataFrame, width: str) -> np.ndarray:
     return counts.toPandas().sort_values(["n", "token_id"], ascending=[False, True])["token_id"].to_numpy("i8")
 
 
-def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int,
+def write_token_files(docs: DataFrame, path: str, spec: bytes, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append `end_id` and write the ids under `path` in ascending id order.
 
@@ -87,9 +87,10 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int,
                     [part.column(0), pa.array([x.astype(width).tobytes() for x in ids], pa.binary()),
                      pa.array([len(x) for x in ids], pa.int64())], names=["id", "ids", "n_tokens"])
 
+    # Range partitioning samples its input first, so it spreads the texts, not the costly ids.
     encoded = written(
-        docs.select(id_col, text_col).mapInArrow(encode, f"id {id_type}, ids binary, n_tokens long")
-        .repartitionByRange("id").sortWithinPartitions("id")
+        docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+        .mapInArrow(encode, f"id {id_type}, ids binary, n_tokens long")
         .withColumn("place", F.monotonically_increasing_id()), "token-ids")
     by_rank = _ranked_tokens(encoded, width)
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, "<u4")

@@ -8,66 +8,89 @@ can be kept and reused: the result equals `encode(text, add_special_tokens=False
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 KEPT_WORDS = 400_000
 LONGEST_KEPT = 64
-LATIN_END = "ɐ"  # below it, lower-casing is per character and nothing composes
 
 
-def tokenizer_spec(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
-    """Content of a tokenizer file; without a path, `name` in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file in `folder`, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
-class WordIds(dict):
-    """word -> its ids as little-endian uint32 bytes; emptied when KEPT_WORDS are held."""
+class RecentWords(dict):
+    """word -> what `new` makes of it, kept for up to twice KEPT_WORDS recent words."""
 
-    def __init__(self, spec: str):
+    def __init__(self) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.model = self.tokenizer.model
-        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.older: dict = {}
+
+    def new(self, word: str):
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        value = self.older.get(word)
+        if value is None:
+            value = self.new(word)
+            if len(word) > LONGEST_KEPT:
+                return value
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+
+class WordIds(RecentWords):
+    """word -> its ids as little-endian uint32 bytes."""
+
+    def __init__(self, spec: bytes):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_buffer(spec)
+        self.merge = self.tokenizer.model.tokenize
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {c: to_bytes(chr(c))[0][0] for c in range(128, 256)}
         if self._encode("One two") != self._encode("One") + self._encode("two"):
             raise ValueError("the tokenizer does not drop white space between words")
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _letters_only(self, word: str) -> bytes:
-        """Ids of a lower-case word of letters: one pre-token, so only the merges are left to do."""
-        pieces = self.letters.pre_tokenize_str(word)
-        return np.array([t.id for t in self.model.tokenize(pieces[0][0])], "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > LONGEST_KEPT:
-            return self._encode(word)
-        low = word.lower()
-        if low.isalpha() and max(low) < LATIN_END:
-            ids = self._letters_only(low) if low == word else self[low]
-        elif low[-1:] in (".", ",") and low[:-1].isalpha() and max(low) < LATIN_END:
-            ids = self[low[:-1]] + self[low[-1]] if len(low) > 1 else self._encode(low)
-        else:
-            ids = self._encode(word)
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def new(self, word: str) -> bytes:
+        """Ids of a word not seen lately. Latin-1 letters are one pre-token with only merges left to do."""
+        if word.isascii():
+            if word.isalpha() and word.islower():
+                return array("I", [t.id for t in self.merge(word)]).tobytes()
+        elif word.isalpha() and word.islower() and max(word) < "\u0100":
+            return array("I", [t.id for t in self.merge(word.translate(self.byte_letters))]).tobytes()
+        letters = word.rstrip(".,!?;:")
+        if letters != word and letters.isalpha():
+            return self[letters] + self[word[len(letters):]]
+        return self._encode(word)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+        if not text:
+            return b""
+        if "<|" not in text:  # a special token keeps its case
+            try:
+                text.encode("latin-1")
+                text = text.lower()  # per character here, as the tokenizer does it
+            except UnicodeEncodeError:
+                pass
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def word_ids(spec: str) -> WordIds:
+def word_ids(spec: bytes) -> WordIds:
     """The worker's encoder, kept from task to task."""
     return WordIds(spec)
 
