@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordgap.llm.hamming import nearest_codes, sign_code
+from ordgap.llm.kmeans_tree import nearest_vectors
 from ordgap.llm.mixing import mix_sources
 from ordgap.llm.packing import pack, token_pieces
 from ordgap.llm.secret_scan import Rule, find_secrets
@@ -71,3 +73,15 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     write_warc(table(spark, root, "pages"), path)
     return read_warc(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_binary_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding, by exact search."""
+    codes = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where(F.col("id") % 20 == 0), k=10).withColumnRenamed("id", "vec_id")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """About the ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, F.col("id") % 100 == 0, k=10).withColumnRenamed("id", "vec_id")
