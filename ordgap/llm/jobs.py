@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgap.llm.hamming import nearest_codes, sign_code
 from ordgap.llm.kmeans_tree import nearest_vectors
+from ordgap.llm.language import fit_language_model, identify_languages
 from ordgap.llm.mixing import mix_sources
 from ordgap.llm.packing import pack, token_pieces
 from ordgap.llm.secret_scan import Rule, find_secrets
@@ -28,6 +29,11 @@ SECRET_RULES = [
 ]
 
 
+def held_out(id_col: str) -> Column:
+    """True for the fifth of the documents that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
@@ -85,3 +91,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """About the ten nearest embeddings of every hundredth one, by Euclidean distance."""
     vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_vectors(vectors, F.col("id") % 100 == 0, k=10).withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, with a calibrated score, learned outside the held-out fifth."""
+    docs = table(spark, root, "documents")
+    model = fit_language_model(docs.where(~held_out("doc_id")).withColumnRenamed("doc_id", "id"))
+    return identify_languages(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
