@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgap.llm.hamming import nearest_codes, sign_code
+from ordgap.llm.jaccard import near_duplicate_groups
 from ordgap.llm.kmeans_tree import nearest_vectors
 from ordgap.llm.language import fit_language_model, identify_languages
 from ordgap.llm.mixing import mix_sources
@@ -98,3 +99,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = fit_language_model(docs.where(~held_out("doc_id")).withColumnRenamed("doc_id", "id"))
     return identify_languages(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that link by at least three quarters of their five-word shingles."""
+    return near_duplicate_groups(table(spark, root, "documents"))
