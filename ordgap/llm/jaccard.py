@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from ordgap.llm.components import connected_components
 from ordgap.llm.shingles import shingle_set
-from ordgap.llm.storage import written
+from ordgap.llm.storage import small_side, written
 from ordgap.llm.tokens import small_batches
 
 COUNTERS = 1 << 18  # shingle frequencies are summed in so many hashed counters
 CHUNK = 1 << 12
-BROADCAST_ROWS = 1_000_000
 
 
 def _class_of(shingles: np.ndarray) -> int | None:
@@ -123,10 +122,8 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link, each compared once on its whole sets."""
     pairs = written(pairs.distinct(), "pairs")
-    members = written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-                      .join(classes, "class").select("first_id", "class"), "pair-members")
-    if members.count() <= BROADCAST_ROWS:  # then the texts need not move
-        members = F.broadcast(members)
+    members = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+                      .join(classes, "class").select("first_id", "class"), "pair-members"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,11 +47,15 @@ def token_id_digests(spark: SparkSession, root: str) -> DataFrame:
     return with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def pack_documents(docs: DataFrame, spec: bytes, capacity: int) -> DataFrame:
+    """Places of all token pieces of the documents, with a digest of each piece's ids."""
+    pieces = token_pieces(docs, spec, capacity, end_id=0)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity, order_by=["doc_id", "piece"])
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into training sequences; one row per piece, with a digest of its ids."""
-    pieces = token_pieces(table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, end_id=0)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH,
-                order_by=["doc_id", "piece"])
+    """Pack all documents into training sequences; one row per piece."""
+    return pack_documents(table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordgap.llm.tokens import small_batches
@@ -170,15 +170,15 @@ def fit_language_model(labelled: DataFrame, epochs: int = 3, sample_documents: i
                          weights[-1] / temperature)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score) for every document row, from its whole text alone."""
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_batches(batch):
-                found = [model.predict(t) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([f[0] for f in found], pa.string()),
-                     pa.array([f[1] for f in found], pa.float64())], names=[id_col, "lang_pred", "score"])
+def language_of(text_col: str, model: LanguageModel) -> Column:
+    """Struct (lang_pred, score) of a whole text, from the text alone."""
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(predict, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return predict(F.col(text_col))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, lang_pred, score) for every document row; other columns are left out."""
+    return docs.select(id_col, language_of(text_col, model).alias("found")).select(id_col, "found.*")

@@ -132,3 +132,16 @@ def find_secrets(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", tex
     none = F.array().cast(spans.schema["spans"].dataType)
     return (found.select("id", "row").join(spans, "row", "left")
             .select(F.col("id").alias(id_col), F.coalesce("spans", none).alias("spans")))
+
+
+def mask(text: str, spans: str, mark: str = "[secret]") -> Column:
+    """The text with every span, or run of overlapping spans, replaced by `mark`."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
+
+    def step(done: Column, span: Column) -> Column:
+        upto = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        out = F.when(span["start"] >= done["at"], F.concat(done["out"], upto, F.lit(mark))).otherwise(done["out"])
+        return F.struct(out.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    return F.aggregate(spans, start, step, lambda done: F.concat(
+        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
