@@ -27,8 +27,8 @@ from ordgap.llm.shingles import shingle_set
 from ordgap.llm.storage import small_side, written
 from ordgap.llm.tokens import small_batches
 
-COUNTERS = 1 << 18  # shingle frequencies are summed in so many hashed counters
-CHUNK = 1 << 12
+COUNTERS = 1 << 22  # shingle frequencies are summed in so many hashed counters
+CHUNK = 1 << 16
 
 
 def _class_of(shingles: np.ndarray) -> int | None:
@@ -36,20 +36,26 @@ def _class_of(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
 
 
+def _counts(sets: list[np.ndarray]) -> np.ndarray:
+    return np.bincount((np.concatenate(sets) % COUNTERS).astype("i8"), minlength=COUNTERS).astype("u4")
+
+
 def _classes(docs: DataFrame, words: int) -> DataFrame:
     """(id, n_shingles, class) per document row; rows with a `chunk` hold a task's shingle counters."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, "i8")
+        counters, waiting = np.zeros(COUNTERS, "u4"), [np.zeros(0, "u8")]
         for batch in batches:
             for part in small_batches(batch):
                 sets = [shingle_set(t, words) for t in part.column(1).to_pylist()]
-                if sets:
-                    counters += np.bincount((np.concatenate(sets) % COUNTERS).astype("i8"), minlength=COUNTERS)
+                waiting += sets
+                if sum(map(len, waiting)) > COUNTERS:
+                    counters += _counts(waiting)
+                    waiting = waiting[:1]
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_class_of, sets), pa.int64()),
                      pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
-        chunks = [c.tobytes() for c in counters.reshape(-1, CHUNK)]
+        chunks = [c.tobytes() for c in (counters + _counts(waiting)).reshape(-1, CHUNK)]
         n = len(chunks)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()),
@@ -65,7 +71,7 @@ def _frequencies(chunks: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counters in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counters, "i8")
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(counters, "u4").astype("i8")
         yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
                                          names=["chunk", "counters"])
 
@@ -172,10 +178,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
                       texts, classes, words, percent)
 
     known = connected_components(links)
-    group = lists.join(known.withColumnRenamed("node", "class"), "class", "left").select(
-        "shingle", "class", "n", "at", F.coalesce("component", "class").alias("known"), leader["class"].alias("leader"))
-    of_leader = known.select(F.col("node").alias("leader"), F.col("component").alias("led"))
-    grouped = written(group.join(of_leader, "leader", "left").withColumn("led", F.coalesce("led", "leader")), "lists")
+    member = small_side(written(known.select(F.col("node").alias("class"), F.col("component").alias("known")), "known"))
+    of_leader = member.select(F.col("class").alias("leader"), F.col("known").alias("led"))
+    grouped = (lists.select("shingle", "class", "n", "at", leader["class"].alias("leader"))
+               .join(member, "class", "left").join(of_leader, "leader", "left")
+               .withColumn("known", F.coalesce("known", "class")).withColumn("led", F.coalesce("led", "leader")))
     # Of two members in different groups, one at least is outside the leader's group.
     outside = grouped.where("known != led").select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("class", "n", "at", "known")])
     rest = grouped.join(outside, "shingle").where(
