@@ -136,11 +136,11 @@ def with_starts(rows: DataFrame) -> DataFrame:
 
     Each file is summed on its own; only one total per file is summed across files.
     """
-    file = F.shiftright("place", 33)
-    totals = rows.groupBy(file.alias("file")).agg(F.sum("n_tokens").alias("in_file"))
+    rows = written(rows.withColumn("file", F.shiftright("place", 33)), "token-rows")
     in_order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("file", F.coalesce(F.sum("in_file").over(in_order), F.lit(0)).alias("file_start"))
+    starts = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file")).select(
+        "file", F.coalesce(F.sum("in_file").over(in_order), F.lit(0)).alias("file_start"))
     within = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.withColumn("file", file).join(starts, "file")
+    return (rows.join(starts, "file")
             .withColumn("start", F.col("file_start") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
             .drop("file", "file_start"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 LONGEST_KEPT = 64
 
 
