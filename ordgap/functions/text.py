@@ -129,8 +129,3 @@ def snake_name(name: str) -> str:
     s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
     s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
     return s or "x"
-
-
-def snake_columns(df):
-    """Rename every column of a DataFrame to snake case."""
-    return df.toDF(*[snake_name(c) for c in df.columns])

@@ -46,12 +46,17 @@ def _hit(group: str, level: int) -> Column:
 
 
 def cumulative_points(group: str) -> list[Column]:
-    """Aggregate expressions X_1..X_4 of a group: share sum up to level j, NULL when level j has no row."""
-    pts = []
-    for j in LEVELS:
-        upto = (F.col("student_group") == group) & (F.col("performance_level") <= j)
+    """Aggregate expressions X_1..X_4 of a group: share sum up to level j, NULL when level j has no row.
+
+    Each level is summed first and the levels are added in order, so the result does not depend on
+    the order in which rows arrive.
+    """
+    shares = [F.sum(F.when(_hit(group, j), F.col("prop"))) for j in LEVELS]
+    pts, total = [], F.lit(0.0)
+    for i, j in enumerate(LEVELS):
+        total = total + F.coalesce(shares[i], F.lit(0.0))
         present = F.count(F.when(_hit(group, j), 1)) > 0
-        pts.append(F.when(present, F.sum(F.when(upto, F.col("prop")))))
+        pts.append(F.when(present & F.coalesce(*shares[:i + 1]).isNotNull(), total))
     return pts
 
 

@@ -117,7 +117,15 @@ def ingest_ca_levels(ca_scores: DataFrame, ca_entities: DataFrame, ca_subgroups:
     five canonical groups; the entity list of the same year supplies district and school names.
     """
     scores = ca_scores.withColumn("file_year", ca_file_year("source_file"))
-    current = latest_rows(scores, CA_NATURAL_KEY)
+    groups = (
+        ca_subgroups
+        .where(F.col("variable").isin(*CA_GROUP_VARIABLES))
+        .select("subgroup_id", recode(F.col("student_group"), CA_GROUP_LABELS).alias("student_group"))
+        .where(F.col("student_group").isNotNull())
+    )
+    # The subgroup is part of the natural key, so other groups can go before rows are ranked.
+    wanted = scores.join(groups.select("subgroup_id"), "subgroup_id", "left_semi")
+    current = latest_rows(wanted, CA_NATURAL_KEY)
     rows = (
         current
         .where((F.col("school_code") != "0000000")
@@ -127,14 +135,7 @@ def ingest_ca_levels(ca_scores: DataFrame, ca_entities: DataFrame, ca_subgroups:
         .withColumn("n", parse_number(null_tokens("students_with_scores")))
         .where(F.col("n").isNotNull() & (F.col("n") != 0))
     )
-    groups = (
-        ca_subgroups
-        .where(F.col("variable").isin(*CA_GROUP_VARIABLES))
-        .select("subgroup_id", recode(F.col("student_group"), CA_GROUP_LABELS).alias("student_group"))
-        .where(F.col("student_group").isNotNull())
-    )
-    # The catalogue is a fixed list of a few dozen subgroup codes, so it is broadcast.
-    rows = rows.join(F.broadcast(groups), "subgroup_id", "inner")
+    rows = rows.join(groups, "subgroup_id", "inner")
     long = _unpivot_levels(
         rows,
         ["year", "district_code", "school_code", "content", "student_group", "grade", "n"],

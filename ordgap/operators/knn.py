@@ -26,7 +26,6 @@ lineage short and lets a lost executor recompute one round only.
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +33,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ordgap.session import scratch_path
 
-MAX_GROUPS = 100_000
-
 
 def group_scales(train: DataFrame, group: list[str], features: list[str], prefix: str = "s_") -> DataFrame:
     """Sample standard deviation of each feature per group (NULL or 0 becomes 1: no scaling)."""
@@ -57,7 +54,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
              train_tie: list[str], query_key: list[str], payload: list[str] = (),
              grid_scale: DataFrame | None = None, score_scale: DataFrame | None = None,
              score_scale_keys: list[str] = (), exclude: tuple[str, str] | None = None,
-             max_rounds: int = 40, cell_cap: int | None = None) -> DataFrame:
+             cell_cap: int | None = None) -> DataFrame:
     """The k nearest training rows of every query row.
 
     train: group + train_tie + features + payload columns. query: group + query_key + features
@@ -80,13 +77,13 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
     score_scale_keys = list(score_scale_keys)
 
     # Training rows in grid units; query rows in grid units with their scoring scale.
-    t = train.join(F.broadcast(grid_scale), group).select(
+    t = train.join(grid_scale, group).select(
         *group, *[F.col(c).alias(f"nb_{c}") for c in train_tie + payload],
         *[(F.col(f) / F.col(f"s_{f}")).alias(f"g_{f}") for f in features],
         *[F.col(f).alias(f"x_{f}") for f in features],
         *([F.col(exclude[1]).alias("_excl")] if exclude else []))
     t = _write(spark, t, "knn-train")
-    q = (query.join(F.broadcast(grid_scale), group)
+    q = (query.join(grid_scale, group)
          .join(score_scale, group + score_scale_keys)
          .select(*group, *query_key,
                  *[(F.col(f) / F.col(f"s_{f}")).alias(f"q_{f}") for f in features],
@@ -117,7 +114,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
         volume = volume * F.greatest(F.col(f"w_{f}"), span * 1e-6, F.lit(1e-12))
     stats = stats.withColumn("_span", F.greatest(span, F.lit(1e-12)))
     stats = stats.withColumn("_h0", F.pow(volume * F.lit(float(k)) / F.col("_n"), F.lit(1.0 / d)))
-    cells0 = (t.join(F.broadcast(stats.select(*group, "_h0")), group)
+    cells0 = (t.join(stats.select(*group, "_h0"), group)
               .groupBy(*group, *[F.floor(F.col(f"g_{f}") / F.col("_h0")).alias(f"c_{f}") for f in features])
               .agg(F.count(F.lit(1)).alias("_m"))
               .groupBy(*group).agg(F.max("_m").alias("_mmax")))
@@ -127,16 +124,12 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
     cap = float(max(cell_cap if cell_cap is not None else 4 * k, k, 16))
     refine = F.greatest(F.lit(0.0), F.ceil(F.log2(F.col("_mmax") / F.lit(cap)) / F.lit(float(d))))
     stats = stats.withColumn("_h", F.col("_h0") / F.pow(F.lit(2.0), refine))
-    stats = stats.select(*group, "_h", "_span")
-    rows = stats.collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"too many model groups for the kNN join: {len(rows)}")
+    stats = _write(spark, stats.select(*group, "_h", "_span"), "knn-cells")
+    doublings = stats.agg(F.max(F.ceil(F.log2(F.greatest(F.col("_span") / F.col("_h"), F.lit(1.0)))))).head()[0]
     result_schema = _result_schema(q, t, group + query_key, train_tie + payload)
-    if not rows:
+    if doublings is None:
         return spark.createDataFrame([], result_schema)
-    rounds = max(0, max(int(math.ceil(math.log2(max(r["_span"] / r["_h"], 1.0)))) + 1 for r in rows))
-    rounds = min(rounds, max_rounds)
-    stats = spark.createDataFrame(rows, stats.schema)
+    rounds = int(doublings) + 1
 
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     outputs: list[DataFrame] = []
@@ -149,7 +142,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
         if final:
             # The last round's cells span the whole group, so its block holds every training row.
             h = F.greatest(h, F.col("_span") * 1.000001)
-        round_stats = F.broadcast(stats.select(*group, h.alias("_cell_h"), "_span"))
+        round_stats = stats.select(*group, h.alias("_cell_h"), "_span")
         qs = remaining.join(round_stats, group)
         qs = qs.withColumn("_final", F.col("_cell_h") >= F.col("_span"))
         for f in features:

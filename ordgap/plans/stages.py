@@ -1,7 +1,7 @@
 """Shared stage tables of one landing: the level table, the gap panel and the long panel.
 
-Most jobs start from the same few stage tables. Each is computed once per session and landing
-root, written to the shared checkpoint folder (`spark.checkpoint.dir`) and read back, which cuts
+Most jobs start from the same few stage tables. Each is computed once per session and state of
+the landing's files, written to the shared checkpoint folder (`spark.checkpoint.dir`) and read back, which cuts
 the lineage (a lost executor recomputes from the written files, not from the raw landings) and
 lets every later job start from Parquet with pruned columns and pushed filters.
 
@@ -26,22 +26,27 @@ from ordgap.operators.panel import (
 )
 from ordgap.operators.gaps import gap_table, unit_total_n
 from ordgap.operators.geocode import school_geocode
-from ordgap.session import scratch_path
-from ordgap.sources.landing import read_tables
+from ordgap.session import files_under, scratch_path
+from ordgap.sources.landing import read_tables, table_path
 
 SOURCE_TABLES = ("ca_scores", "ca_entities", "ca_subgroups", "or_scores", "wa_scores",
                  "school_directory", "school_locations")
 
-_WRITTEN: dict[tuple[str, str, str], tuple[str, StructType]] = {}
+_WRITTEN: dict[tuple[str, str, str, int], tuple[str, StructType]] = {}
 
 
-def _key(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, root.rstrip("/"), name)
+def landing_version(spark: SparkSession, root: str) -> int:
+    """Changes when files of the source tables are added, replaced or removed."""
+    return hash(tuple(files_under(spark, table_path(root, t)) for t in SOURCE_TABLES))
+
+
+def _key(spark: SparkSession, root: str, name: str) -> tuple[str, str, str, int]:
+    return (spark.sparkContext.applicationId, root.rstrip("/"), name, landing_version(spark, root))
 
 
 def materialize(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
                 partition_by: tuple[str, ...] = (), csv: bool = False) -> DataFrame:
-    """Write `build()` once per session and root under the checkpoint folder; return it read back."""
+    """Write `build()` once per session and state of the landing under the checkpoint folder; return it read back."""
     key = _key(spark, root, name)
     if key not in _WRITTEN:
         df = build()
@@ -59,12 +64,6 @@ def materialize(spark: SparkSession, root: str, name: str, build: Callable[[], D
     return spark.read.schema(schema).parquet(f"{path}/parquet").select(*schema.fieldNames())
 
 
-def stage_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of a written stage table (None before it is written)."""
-    hit = _WRITTEN.get(_key(spark, root, name))
-    return hit[0] if hit else None
-
-
 def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *SOURCE_TABLES)
 

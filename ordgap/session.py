@@ -48,6 +48,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
+def store_root(spark: SparkSession) -> str:
+    """Shared folder for stores that outlive a session.
+
+    Spark gives every session a subfolder of its own under the checkpoint folder; this is the
+    folder above, which stays the same.
+    """
+    return checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+
+
+def files_under(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """(name, length, modification time) of the files of a dataset; empty if there is none."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return ()
+    found, listing = [], fs.listFiles(target, True)
+    while listing.hasNext():
+        f = listing.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables inside the shared checkpoint folder."""
     import uuid

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from ordgap.functions.text import snake_name
+
 
 def _text(*names: str) -> list[StructField]:
     return [StructField(n, StringType(), True) for n in names]
@@ -76,17 +78,43 @@ def read_delimited(spark: SparkSession, path: str, name: str, sep: str = ",",
                    header: bool = True, path_glob: str | None = None) -> DataFrame:
     """Read CSV/TSV landings of a table (all columns as declared, no inference).
 
+    Columns are bound by their header names, brought to snake case: every file may have its own
+    order and set of columns; declared columns that a file lacks are null, others are left out.
     Headerless files (such as the CA subgroup catalogue) get the declared column names by
     position. `path_glob` selects files by name inside a directory. The file of every row is
     kept in `source_file` when the schema has that column and the file does not.
     """
+    if header:
+        return _read_by_name(spark, path, SCHEMAS[name], sep, path_glob)
     schema = SCHEMAS[name]
     has_source = "source_file" in schema.fieldNames()
     file_schema = StructType([f for f in schema.fields if f.name != "source_file"]) if has_source else schema
-    reader = spark.read.schema(file_schema).option("header", header).option("sep", sep)
+    reader = spark.read.schema(file_schema).option("sep", sep)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     df = reader.csv(path)
     if has_source:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return df.select(*schema.fieldNames())
+
+
+def _read_by_name(spark: SparkSession, path: str, schema: StructType, sep: str, path_glob: str | None) -> DataFrame:
+    """Files with equal header lines are read together; one line per file tells the headers."""
+    listing = spark.read.format("binaryFile")
+    if path_glob:
+        listing = listing.option("pathGlobFilter", path_glob)
+    by_header: dict[str, list[str]] = {}
+    for file in sorted(r["path"] for r in listing.load(path).select("path").collect()):
+        first = spark.read.text(file).head()
+        if first is not None:
+            by_header.setdefault(first["value"], []).append(file)
+    result = spark.createDataFrame([], schema)
+    for header, files in by_header.items():
+        found = [snake_name(c.strip('"')) for c in header.lstrip("\ufeff").split(sep)]
+        types = {f.name: f.dataType for f in schema.fields}
+        file_schema = StructType([StructField(c, types.get(c, StringType())) for c in found])
+        rows = spark.read.schema(file_schema).option("header", True).option("sep", sep).csv(files)
+        if "source_file" in types and "source_file" not in found:
+            rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
+        result = result.unionByName(rows.select(*[c for c in schema.fieldNames() if c in rows.columns]), allowMissingColumns=True)
+    return result
