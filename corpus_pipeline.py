@@ -13,7 +13,7 @@ were given:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgap.llm.jaccard import near_duplicate_groups
@@ -29,37 +29,51 @@ from ordgap.llm.tokens import tokenizer_file
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def row_key() -> Column:
+    """Ids may be null or stand at several texts, so rows are matched by id and text."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without text or letters, and those whose best language is hardly likely."""
-    model = fit_language_model(docs.where(~held_out("doc_id")).withColumnRenamed("doc_id", "id"))
-    found = docs.withColumn("_language", language_of("text", model))
-    return found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-                       ).drop("_language")
+    model = fit_language_model(docs.where(~held_out("doc_id")))
+    found = docs.select(F.struct("*").alias("doc"), language_of("text", model).alias("found"))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each near-duplicate group, and repeated rows once.
+
+    Rows without an id are only dropped as repeats of each other.
+    """
+    groups = written(near_duplicate_groups(docs), "groups")
     copies = written(groups.where("component_id != doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = small_side(written(groups.groupBy(F.col("doc_id").alias("again")).count().where("count > 1").select("again"), "repeated"))
+    firsts = docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+    is_repeated = firsts["doc_id"].eqNullSafe(repeated["again"])
+    return firsts.join(repeated, is_repeated, "left_anti").unionByName(
+        firsts.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts; the character counts follow."""
-    spans = find_secrets(docs, SECRET_RULES).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    found = small_side(written(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")), "secrets"))
-    masked = F.when(F.col("_spans").isNotNull(), mask("text", "_spans")).otherwise(F.col("text"))
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", masked)
-            .withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars"))).select(docs.columns))
+    spans = find_secrets(docs.select(row_key().alias("key"), "text"), SECRET_RULES, id_col="key").where(F.size("spans") > 0)
+    found = small_side(written(spans.dropDuplicates(["key"]), "secrets"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
+    masked = mask("doc.text", "spans")
+    changed = F.col("doc").withField("text", masked).withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+    return (rows.join(found, F.col("row_key") == F.col("key"), "left")
+            .select(F.when(F.col("spans").isNotNull(), changed).otherwise(F.col("doc")).alias("doc")).select("doc.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that sources meet their targets; one cut by its budget stays whole."""
-    mix = mix_sources(docs, SOURCE_WEIGHTS, total_share=1.5, max_epochs=2).where("taken > 0")
-    copies = mix.select("doc_id", F.ceil(F.col("taken") / F.col("size")).alias("_copies")).dropDuplicates(["doc_id"])
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(docs.columns))
+    sized = docs.select(row_key().alias("key"), "source", "text")
+    mix = mix_sources(sized, SOURCE_WEIGHTS, total_share=1.5, max_epochs=2, id_col="key").where("taken > 0")
+    copies = mix.groupBy("key").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("copies"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
+    return (rows.join(copies, F.col("row_key") == F.col("key"))
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

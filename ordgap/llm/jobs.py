@@ -101,7 +101,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, with a calibrated score, learned outside the held-out fifth."""
     docs = table(spark, root, "documents")
-    model = fit_language_model(docs.where(~held_out("doc_id")).withColumnRenamed("doc_id", "id"))
+    model = fit_language_model(docs.where(~held_out("doc_id")))
     return identify_languages(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 

@@ -137,12 +137,14 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(loss))])
 
 
-def fit_language_model(labelled: DataFrame, epochs: int = 3, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """A model from (id, text, lang). Rows with a null language are left out; null texts teach nothing.
+def fit_language_model(labelled: DataFrame, epochs: int = 3, sample_documents: int = SAMPLE_DOCUMENTS,
+                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """A model from labelled texts. Rows with a null language are left out; null texts teach nothing.
 
     The sample holds about `sample_documents` rows, as many for each language as there are.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("id", "text", "lang")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:

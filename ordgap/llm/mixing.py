@@ -17,11 +17,7 @@ ROWS_PER_RANGE = 20_000
 
 
 def word_count(text: str) -> Column:
-    """Number of runs of characters other than space and the controls 9 to 13; null text has none.
-
-    A run starts at each such character that follows a separator, so dropping all other
-    characters leaves one per word.
-    """
+    """Number of runs of characters other than space and the controls 9 to 13; null text has none."""
     spaced = F.translate(text, "\t\n\x0b\f\r", "     ")
     return F.coalesce(F.size(F.array_remove(F.split(spaced, " "), "")), F.lit(0)).cast("long")
 
