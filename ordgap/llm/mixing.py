@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordgap.llm.storage import written
 
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 5_000
 
 
 def word_count(text: str) -> Column:
