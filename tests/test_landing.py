@@ -17,3 +17,16 @@ def test_csv_and_headerless_tsv_landings(spark):
     d = read_delimited(spark, folder, "school_directory", path_glob="*.csv").collect()
     assert d[0].st_schid == "WA-1-0042" and d[1].ncessch is None
     assert d[0].source_file.endswith("directory_1617.csv")
+
+
+def test_files_with_their_own_column_order_are_read_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(folder, "a_1617.csv"), "w") as f:
+        f.write("Sch Name,NCESSCH,st_schid,extra\nSchool A,530000000042,WA-1-0042,x\n")
+    with open(os.path.join(folder, "b_1718.csv"), "w") as f:
+        f.write("st_schid,state_abbr,sch_name\nOR-5-123,OR,School B\n")
+    rows = {r.st_schid: r for r in read_delimited(spark, folder, "school_directory", path_glob="*.csv").collect()}
+    a, b = rows["WA-1-0042"], rows["OR-5-123"]
+    assert (a.sch_name, a.ncessch, a.state_abbr) == ("School A", "530000000042", None)
+    assert (b.sch_name, b.ncessch, b.state_abbr) == ("School B", None, "OR")
+    assert a.source_file.endswith("a_1617.csv") and b.source_file.endswith("b_1718.csv")
