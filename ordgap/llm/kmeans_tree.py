@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is filed in one of its l
 visits leaves best-bin-first: a priority queue holds the tree's open branches by the distance of
 their centre, and the nearest is opened next. How many leaves a query visits is calibrated: for a
 sample of queries the true neighbours are found by comparing all rows, and visits are widened
-until the wanted share of them lies in visited leaves.
+until the wanted share of them lies in visited leaves. These queries are ones that the tree was not
+fitted on, as far as there are any: a fitted vector lies closer to the centre of its leaf than others.
 """
 
 from __future__ import annotations
@@ -147,7 +148,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     rows = rows.where(F.size("vector") == sizes["size"]).select("id", "vector", "query")
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    sample = _to_matrix(rows.where(chance <= SAMPLE_ROWS / sizes["count"]).select("vector").toPandas()["vector"])
+    fitted = chance <= SAMPLE_ROWS / sizes["count"]
+    sample = _to_matrix(rows.where(fitted).select("vector").toPandas()["vector"])
     tree = KMeansTree(sample, LEAF_ROWS * len(sample) // sizes["count"])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +162,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
         file, f"id long, vector {kind}, query boolean, leaf int"), "vector-leaves")
     in_leaf = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
     queries = index.where("query").select("id", "vector").dropDuplicates(["id"])
-    n_queries = queries.count()
-    tried = queries.where(chance <= CALIBRATION_QUERIES / max(1, n_queries)).toPandas()
-    if not len(tried):
-        tried = queries.limit(CALIBRATION_QUERIES).toPandas()
+    tried = queries.orderBy(fitted, F.xxhash64(F.lit("calibration"), "id")).limit(CALIBRATION_QUERIES).toPandas()
     truth = _true_leaves(index, tried, k)
     orders = {i: {leaf: n for n, leaf in enumerate(tree.visits(q))}
               for i, q in zip(tried["id"], _to_matrix(tried["vector"]))} if len(tried) else {}

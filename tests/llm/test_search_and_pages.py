@@ -49,6 +49,25 @@ def test_tree_search_finds_most_true_neighbours(spark, vectors, monkeypatch):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_recall_holds_for_queries_outside_a_small_fit_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans_tree, "SAMPLE_ROWS", 300)
+    monkeypatch.setattr(kmeans_tree, "LEAF_ROWS", 30)  # one or two fitted vectors in each leaf
+    monkeypatch.setattr(kmeans_tree, "CALIBRATION_QUERIES", 30)
+    rng = np.random.default_rng(6)
+    points = np.repeat(rng.normal(size=(300, 32)), 20, axis=0) + rng.normal(scale=0.1, size=(6000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, vector array<double>")
+    found = {}
+    for r in kmeans_tree.nearest_vectors(rows, rows["id"] % 10 == 0, k=10).collect():
+        found.setdefault(r["query_id"], set()).add(r["id"])
+    assert set(found) == set(range(0, 6000, 10))
+    hits = 0
+    for query, near in found.items():
+        score = ((points - points[query]) ** 2).sum(1)
+        score[query] = np.inf
+        hits += len(near & set(np.argsort(score)[:10].tolist()))
+    assert hits >= 0.93 * 10 * len(found)
+
+
 def test_few_rows_are_all_returned(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "id long, vector array<double>")
     found = kmeans_tree.nearest_vectors(rows, rows["id"] == 0, k=10).orderBy("rank").collect()
