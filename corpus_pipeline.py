@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordgap.llm.jaccard import near_duplicate_groups
+from ordgap.llm.jaccard import near_duplicate_rows
 from ordgap.llm.jobs import (
     SECRET_RULES, SEQUENCE_LENGTH, SOURCE_WEIGHTS, WORD_TOKENIZER, held_out, pack_documents, table,
 )
@@ -31,7 +31,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def row_key() -> Column:
     """Ids may be null or stand at several texts, so rows are matched by id and text."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,13 +44,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and repeated rows once.
 
-    Rows without an id are only dropped as repeats of each other.
+    Of near duplicates under one id, one stays; its other texts are not touched. Rows without an id
+    are only dropped as repeats of each other.
     """
-    groups = written(near_duplicate_groups(docs), "groups")
-    copies = written(groups.where("component_id != doc_id").select("doc_id").distinct(), "copies")
-    repeated = small_side(written(groups.groupBy(F.col("doc_id").alias("again")).count().where("count > 1").select("again"), "repeated"))
-    firsts = docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
-    is_repeated = firsts["doc_id"].eqNullSafe(repeated["again"])
+    groups = written(near_duplicate_rows(docs), "groups")
+    copies = small_side(written(groups.where("first != row").select(F.col("row").alias("copy")).distinct(), "copies"))
+    repeated = small_side(written(groups.groupBy(F.col("row").alias("again")).count().where("count > 1").select("again"), "repeated"))
+    firsts = docs.join(copies, row_key() == copies["copy"], "left_anti")
+    is_repeated = row_key() == repeated["again"]
     return firsts.join(repeated, is_repeated, "left_anti").unionByName(
         firsts.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 

@@ -41,7 +41,7 @@ def _counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, words: int) -> DataFrame:
-    """(id, n_shingles, class) per document row; rows with a `chunk` hold a task's shingle counters."""
+    """(id, text_hash, n_shingles, class) per document row; rows with a `chunk` hold a task's shingle counters."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters, waiting = np.zeros(COUNTERS, "u4"), [np.zeros(0, "u8")]
         for batch in batches:
@@ -53,16 +53,16 @@ def _classes(docs: DataFrame, words: int) -> DataFrame:
                     waiting = waiting[:1]
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_class_of, sets), pa.int64()),
+                    [part.column(0), part.column(2), pa.array(map(len, sets), pa.int64()), pa.array(map(_class_of, sets), pa.int64()),
                      pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
         chunks = [c.tobytes() for c in (counters + _counts(waiting)).reshape(-1, CHUNK)]
         n = len(chunks)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()),
-             pa.array(chunks, pa.binary())], names=names)
+            [*[pa.nulls(n, pa.int64())] * 4, pa.array(range(n), pa.int32()), pa.array(chunks, pa.binary())], names=names)
 
-    names = ["id", "n_shingles", "class", "chunk", "counters"]
-    return docs.select("id", "text").mapInArrow(scan, "id long, n_shingles long, class long, chunk int, counters binary")
+    names = ["id", "text_hash", "n_shingles", "class", "chunk", "counters"]
+    return docs.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        scan, "id long, text_hash long, n_shingles long, class long, chunk int, counters binary")
 
 
 def _frequencies(chunks: DataFrame) -> np.ndarray:
@@ -125,11 +125,16 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (both - common)
 
 
+def _row_key(text_hash: Column) -> Column:
+    """An id may stand at several texts, so rows are named by both; the order is that of the ids."""
+    return F.struct("id", text_hash.alias("text_hash"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link, each compared once on its whole sets."""
     pairs = written(pairs.distinct(), "pairs")
     members = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-                      .join(classes, "class").select("first_id", "class"), "pair-members"))
+                      .join(classes, "class").select("first", "class"), "pair-members"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +148,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
                 a, b = ([np.frombuffer(x, "u8") for x in part.column(i).to_pylist()] for i in (2, 3))
                 yield part.select(["a", "b"]).filter(pa.array([linked(*x, percent) for x in zip(a, b)], pa.bool_()))
 
-    sets = written(docs.join(members, F.col("id") == F.col("first_id")).dropDuplicates(["class"]).select("class", "text")
+    sets = written(docs.join(members, _row_key(F.xxhash64("text")) == F.col("first")).dropDuplicates(["class"]).select("class", "text")
                    .mapInArrow(sets_of, "class long, shingles binary"), "pair-sets")
     one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set"))
     two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set"))
@@ -151,20 +156,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
                    .mapInArrow(compare, "a long, b long"), "links")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) per document row.
+def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 75,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(row, n_shingles, first) per document row, where `row` is a struct of id and text hash.
 
-    `component_id` is the smallest id that links lead to, the document's own if there is none.
-    Texts with fewer than `words` words have their whole sequence as one shingle; null, empty and
-    blank texts have none and link with nothing. Rows with a null id belong to no group but their
-    own (null). Other columns are left out.
+    `first` is the smallest row that links lead to, the document's own if there is none, and null
+    for rows with a null id. An id may stand at several texts; each has its own links.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     scanned = written(_classes(texts, words), "classes")
-    rows = scanned.where("chunk is null").select("id", "n_shingles", "class")
-    classes = written(rows.where("class is not null and id is not null").groupBy("class")
-                      .agg(F.min("id").alias("first_id")), "class-ids")
+    rows = scanned.where("chunk is null").select(_row_key(F.col("text_hash")).alias("row"), "n_shingles", "class")
+    classes = written(rows.where("class is not null and row.id is not null").groupBy("class")
+                      .agg(F.min("row").alias("first")), "class-rows")
     frequencies = _frequencies(scanned.where("chunk is not null"))
 
     shared = Window.partitionBy("shingle")
@@ -190,11 +193,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
     more = _verified(rest.select(F.least("class", "class_2").alias("a"), F.greatest("class", "class_2").alias("b")),
                      texts, classes, words, percent)
 
-    first = classes.withColumnRenamed("class", "a").withColumnRenamed("first_id", "a_id")
-    second = classes.withColumnRenamed("class", "b").withColumnRenamed("first_id", "b_id")
-    by_id = links.unionByName(more).join(first, "a").join(second, "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    components = connected_components(by_id).withColumnRenamed("node", "first_id")
-    named = classes.join(components, "first_id", "left").select("class", F.coalesce("component", "first_id").alias("component_id"))
+    first = classes.select(F.col("class").alias("a"), F.col("first").alias("a_row"))
+    second = classes.select(F.col("class").alias("b"), F.col("first").alias("b_row"))
+    by_row = links.unionByName(more).join(first, "a").join(second, "b").select(F.col("a_row").alias("a"), F.col("b_row").alias("b"))
+    components = connected_components(by_row).withColumnRenamed("node", "first")
+    named = classes.join(components, "first", "left").select("class", F.coalesce("component", "first").alias("first"))
     return (rows.join(named, "class", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-                    .alias("component_id")))
+            .select("row", "n_shingles", F.when(F.col("row.id").isNotNull(), F.coalesce("first", "row")).alias("first")))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75,
+                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) per document row.
+
+    `component_id` is the smallest id that links lead to, the document's own if there is none.
+    Texts with fewer than `words` words have their whole sequence as one shingle; null, empty and
+    blank texts have none and link with nothing. Rows with a null id belong to no group but their
+    own (null). Other columns are left out.
+    """
+    return near_duplicate_rows(docs, words, percent, id_col, text_col).select(
+        F.col("row.id").alias(id_col), "n_shingles", F.col("first.id").alias("component_id"))

@@ -46,5 +46,13 @@ def test_stages_in_turn(spark, tmp_path_factory, documents):
     assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in mixed}
 
 
+def test_a_copied_text_leaves_the_other_text_of_its_id(spark):
+    copied, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, other), (2, third), (3, third + " end"), (4, other + " end"), (4, "a text of its own for the last id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[3], rows[6]])
+
+
 def test_an_empty_table_passes_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
