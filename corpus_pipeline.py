@@ -59,7 +59,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts; the character counts follow."""
     spans = find_secrets(docs.select(row_key().alias("key"), "text"), SECRET_RULES, id_col="key").where(F.size("spans") > 0)
-    found = small_side(written(spans.dropDuplicates(["key"]), "secrets"))
+    found = written(spans.dropDuplicates(["key"]), "secrets")  # span lists have any length: the join is chosen by bytes
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
     masked = mask("doc.text", "spans")
     changed = F.col("doc").withField("text", masked).withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))

@@ -54,5 +54,18 @@ def test_a_copied_text_leaves_the_other_text_of_its_id(spark):
     assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[3], rows[6]])
 
 
+def test_span_lists_are_not_forced_through_the_driver(spark):
+    # A made-up credential for the test.
+    docs = spark.createDataFrame([(1, "token = abcdefabcdefabcdef99", 28)], "doc_id long, text string, n_chars long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        masked = corpus_pipeline.mask_secrets(spark, docs, "")
+        assert "Broadcast" not in masked._jdf.queryExecution().executedPlan().toString()
+        assert [r["text"] for r in masked.collect()] == ["[secret]"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_an_empty_table_passes_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
