@@ -12,9 +12,10 @@ from ordgap.llm.language import fit_language_model, identify_languages
 from ordgap.llm.mixing import mix_sources
 from ordgap.llm.packing import pack, token_pieces
 from ordgap.llm.secret_scan import Rule, find_secrets
+from ordgap.llm.subword_lattice import text_likelihoods
 from ordgap.llm.token_files import read_token_files, with_starts, write_token_files
 from ordgap.llm.tokens import tokenizer_file
-from ordgap.llm.unigram_counts import count_tokens
+from ordgap.llm.unigram_counts import count_tokens, unigram_pieces
 from ordgap.llm.warc import read_warc, write_warc
 from ordgap.session import scratch_path
 
@@ -108,3 +109,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that link by at least three quarters of their five-word shingles."""
     return near_duplicate_groups(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model learned outside a held-out seventh."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = text_likelihoods(table(spark, root, "documents"), ~held, unigram_pieces(tokenizer_file(PIECE_MODEL)))
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
