@@ -17,6 +17,7 @@ from ordgap.llm.token_files import read_token_files, with_starts, write_token_fi
 from ordgap.llm.tokens import tokenizer_file
 from ordgap.llm.unigram_counts import count_tokens, unigram_pieces
 from ordgap.llm.warc import read_warc, write_warc
+from ordgap.llm.whitening import whiten
 from ordgap.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -116,3 +117,19 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = text_likelihoods(table(spark, root, "documents"), ~held, unigram_pieces(tokenizer_file(PIECE_MODEL)))
     return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def on_grid(vector: str, scale: int, shift: int = 0) -> Column:
+    """Components times `scale`, rounded down, plus `shift`; null if one is null, not finite or beyond 2^52."""
+    scaled = F.transform(vector, lambda c: c.cast("double") * scale)
+    usable = F.forall(scaled, lambda c: F.coalesce(F.abs(c) < 2.0 ** 52, F.lit(False)))  # NaN is greater than any number
+    return F.when(usable, F.transform(scaled, lambda c: F.floor(c) + shift))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings' 16 leading whitened components; one row per embedding and component."""
+    x = on_grid("embedding", scale=64, shift=1_000_000)
+    found = whiten(table(spark, root, "embeddings").select("vec_id", x.alias("x")), components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
