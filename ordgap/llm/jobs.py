@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordgap.llm.hamming import nearest_codes, sign_code
+from ordgap.llm.hard_negatives import mine_hard_negatives
 from ordgap.llm.jaccard import near_duplicate_groups
 from ordgap.llm.kmeans_tree import nearest_vectors
 from ordgap.llm.language import fit_language_model, identify_languages
@@ -133,3 +134,10 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
     return found.select("vec_id", "n", "deviation", "identity_error", each).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the rows carry the next label, as noise to mine."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), noisy.alias("label"), on_grid("embedding", 256).alias("x"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
