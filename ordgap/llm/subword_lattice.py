@@ -8,10 +8,9 @@ and are fitted once to the words of the corpus. A known word is one more piece o
 are lowered by a discount, and the mass this frees goes to the spellings (absolute discounting). The
 probabilities of all texts sum to at most one.
 
-Words are counted once per text, and the lattice of each different word is summed once, however often
-the word occurs. The scores then come back to the texts by a join on the word. Words with at least
-1/20,000 of all tokens number 20,000 at most and are broadcast; none of the others is frequent enough
-to burden the task that joins it.
+The lattice of each different word is summed once, however often the word occurs. The scores then come
+back to the texts by a join on the word. Words with at least 1/20,000 of all tokens number 20,000 at most
+and are sent to every task; none of the others is frequent enough to burden the task that joins it.
 """
 
 from __future__ import annotations
@@ -22,12 +21,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordgap.llm.storage import written
-from ordgap.llm.tokens import small_batches
+from ordgap.llm.tokens import KEPT_WORDS, small_batches
 from ordgap.llm.unigram_counts import MARK
 
 END = " "  # stands for the end of a text among the words, none of which holds a space
@@ -123,25 +123,78 @@ def fitted_pieces(words: DataFrame, pieces: dict[str, float]) -> dict[str, float
     return {p: math.log((shares[p] + PRIOR * math.exp(w)) / total) for p, w in pieces.items()}
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """(id, text_hash, learn, word, times): the different words of every text, and its end."""
+def _split(text: str | None) -> list[bytes]:
+    """Words in lower case: bytes split at the six ASCII white-space characters only, and only A-Z have lower case."""
+    return (text or "").encode().lower().split()
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """(word, learned, seen): how often the training texts and all texts hold each word, and the end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned, others = Counter(), Counter()
+        for batch in batches:
+            for part in small_batches(batch, 200):
+                for text, learn in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    counts = learned if learn else others
+                    counts.update(_split(text))
+                    counts[END.encode()] += 1
+                if len(learned) + len(others) > KEPT_WORDS:
+                    yield from told(learned, others)
+        yield from told(learned, others)
+
+    def told(learned: Counter, others: Counter) -> Iterator[pa.RecordBatch]:
+        for counts in (learned, others):
+            times = pa.array(counts.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()),
+                                              times if counts is learned else pa.array(np.zeros(len(times), "i8")), times],
+                                             names=["word", "learned", "seen"])
+            counts.clear()
+
+    return (docs.select("text", "learn").mapInArrow(count, "word string, learned long, seen long")
+            .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
+
+
+def _sums(docs: DataFrame, frequent: dict[bytes, tuple[bool, float, float]]) -> DataFrame:
+    """(id, text_hash, word, copies, n_tokens, n_known, base, score) in two kinds of rows.
+
+    One per text sums its frequent words and the end; its `word` matches none and differs from text to
+    text. The others are the text's remaining words, without scores.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, 200):
-                # Bytes split at the six ASCII white-space characters only, and only A-Z have lower case.
-                counted = [Counter((t or "").encode().lower().split()) for t in part.column(3).to_pylist()]
-                for words in counted:
-                    words[END.encode()] = 1
-                rows = pa.array([row for row, words in enumerate(counted) for _ in words], pa.int32())
+                rows, words, times, sums = [], [], [], []
+                for row, text in enumerate(part.column(2).to_pylist()):
+                    counts = Counter(_split(text))
+                    counts[END.encode()] = 1
+                    tokens = known = 0
+                    base = score = 0.0
+                    for word, n in counts.items():
+                        found = frequent.get(word)
+                        if found is None:
+                            rows.append(row)
+                            words.append(word)
+                            times.append(n)
+                        else:
+                            tokens += n
+                            known += n * found[0]
+                            base += n * found[1]
+                            score += n * found[2]
+                    sums.append((tokens, known, base, score))
+                n = len(sums)
+                keys = [f" {h}".encode() for h in part.column(1).to_pylist()]
+                totals = [pa.array(c) for c in zip(*sums)] if sums else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(keys, pa.binary()).cast(pa.string()), pa.array(np.ones(n, "i8")), *totals], names=names)
+                of = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i).take(rows) for i in range(3)),
-                     pa.array([w for words in counted for w in words], pa.binary()).cast(pa.string()),
-                     pa.array([n for words in counted for n in words.values()], pa.int64())], names=names)
+                    [part.column(0).take(of), part.column(1).take(of), pa.array(words, pa.binary()).cast(pa.string()),
+                     pa.array(np.zeros(len(rows), "i8")), pa.array(times, pa.int64()), *(pa.nulls(len(rows), t.type) for t in totals[1:])], names=names)
 
-    names = ["id", "text_hash", "learn", "word", "times"]
+    names = ["id", "text_hash", "word", "copies", "n_tokens", "n_known", "base", "score"]
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", F.xxhash64("text").alias("text_hash"), "learn", "text").mapInArrow(
-        count, f"id {id_type}, text_hash long, learn boolean, word string, times long")
+    return docs.select("id", F.xxhash64("id", "text").alias("text_hash"), "text").mapInArrow(
+        add, f"id {id_type}, text_hash long, word string, copies long, n_tokens long, n_known long, base double, score double")
 
 
 def _spelled(words: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -187,11 +240,8 @@ def text_likelihoods(docs: DataFrame, learn: Column, scores: dict[str, float],
     columns are left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    tokens = written(_words(rows), "text-words")
-    counted = tokens.groupBy("word").agg(F.sum(F.when(F.col("learn"), F.col("times")).otherwise(0)).alias("learned"),
-                                         F.sum("times").alias("seen"))
+    counted = written(_counted(rows), "word-counts")
     learned = F.col("learned")
-    counted = written(counted, "word-counts")
     pieces = fitted_pieces(counted.where((learned > 0) & (F.col("word") != END)), piece_probabilities(scores))
     spelled = written(_spelled(counted, pieces), "spelled-words")
     totals = {k: v or 0 for k, v in counted.agg(
@@ -201,16 +251,16 @@ def text_likelihoods(docs: DataFrame, learn: Column, scores: dict[str, float],
     words = _scored(spelled, totals)
 
     often = F.col("seen") * FREQUENT >= totals["seen"]
-    frequent = F.broadcast(words.where(often).drop("seen").withColumnRenamed("word", "frequent"))
-    met = tokens.join(frequent, F.col("word") == F.col("frequent"), "left")
-    kept = ["id", "text_hash", "word", "times"]
-    parts = (met.where("frequent is not null").select(*kept, "known", "base", "score")
-             .unionByName(met.where("frequent is null").select(*kept).join(words.where(~often).drop("seen"), "word")))
-    # Equal rows share a key; the number of their ends tells how many there are.
-    sums = parts.groupBy("id", "text_hash").agg(
-        F.sum(F.when(F.col("word") == END, 1)).alias("copies"), F.sum("times").alias("n_tokens"),
-        F.sum(F.when(F.col("known"), F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.col("base")).alias("base_score"), F.sum(F.col("times") * F.col("score")).alias("score"))
+    frequent = {r["word"].encode(): (r["known"], r["base"], r["score"]) for r in words.where(often).collect()}
+    others = words.where(~often).select("word", *[F.col(c).alias(f"word_{c}") for c in ("known", "base", "score")])
+    met = _sums(rows, frequent).join(others, "word", "left")
+    times = F.col("n_tokens")
+    # Equal rows share a key; `copies` tells how many there are.
+    sums = met.groupBy("id", "text_hash").agg(
+        F.sum("copies").alias("copies"), F.sum(times).alias("n_tokens"),
+        F.sum(F.coalesce("n_known", F.when(F.col("word_known"), times).otherwise(0))).alias("n_known"),
+        F.sum(F.coalesce("base", times * F.col("word_base"))).alias("base_score"),
+        F.sum(F.coalesce("score", times * F.col("word_score"))).alias("score"))
     each = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
     return sums.select("*", each.alias("copy")).select(
         F.col("id").alias(id_col), F.expr("n_tokens div copies").alias("n_tokens"), F.expr("n_known div copies").alias("n_known"),
