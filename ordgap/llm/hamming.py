@@ -24,10 +24,14 @@ QUERIES_PER_BLOCK = 16_384
 
 
 def sign_code(vector: str) -> Column:
-    """64-bit code of a vector: bit i is set where component i is positive. Null for null and empty vectors."""
+    """64-bit code of a vector: bit i is set where component i is positive.
+
+    Null for null and empty vectors; vectors of more than 64 components raise an error.
+    """
     bit = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x > 0, F.call_function(
         "shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.when(F.size(vector) > 0, F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    longer = F.raise_error(F.lit(f"a sign code holds {BITS} components at most")).cast("long")
+    return F.when(F.size(vector) > BITS, longer).when(F.size(vector) > 0, F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
 class MultiIndex:

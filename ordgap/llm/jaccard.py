@@ -19,15 +19,17 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordgap.llm.components import connected_components
+from ordgap.llm.kept import release
 from ordgap.llm.shingles import shingle_set
-from ordgap.llm.storage import small_side, written
+from ordgap.llm.storage import written
 from ordgap.llm.tokens import small_batches
 
 COUNTERS = 1 << 22  # shingle frequencies are summed in so many hashed counters
+WAITING = 1 << 20  # shingles that wait to be counted together
 CHUNK = 1 << 16
 
 
@@ -43,12 +45,13 @@ def _counts(sets: list[np.ndarray]) -> np.ndarray:
 def _classes(docs: DataFrame, words: int) -> DataFrame:
     """(id, text_hash, n_shingles, class) per document row; rows with a `chunk` hold a task's shingle counters."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         counters, waiting = np.zeros(COUNTERS, "u4"), [np.zeros(0, "u8")]
         for batch in batches:
             for part in small_batches(batch):
                 sets = [shingle_set(t, words) for t in part.column(1).to_pylist()]
                 waiting += sets
-                if sum(map(len, waiting)) > COUNTERS:
+                if sum(map(len, waiting)) > WAITING:
                     counters += _counts(waiting)
                     waiting = waiting[:1]
                 n = len(sets)
@@ -76,7 +79,8 @@ def _frequencies(chunks: DataFrame) -> np.ndarray:
                                          names=["chunk", "counters"])
 
     rows = chunks.select("chunk", "counters").repartition("chunk").mapInArrow(add, "chunk int, counters binary")
-    return np.frombuffer(b"".join(r["counters"] for r in sorted(rows.collect(), key=lambda r: r["chunk"])), "i8")
+    total = np.frombuffer(b"".join(r["counters"] for r in sorted(rows.collect(), key=lambda r: r["chunk"])), "i8")
+    return np.minimum(total, 0xFFFFFFFF).astype("u4")  # only their order matters
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
@@ -130,11 +134,10 @@ def _row_key(text_hash: Column) -> Column:
     return F.struct("id", text_hash.alias("text_hash"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _linking(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link, each compared once on its whole sets."""
-    pairs = written(pairs.distinct(), "pairs")
-    members = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-                      .join(classes, "class").select("first", "class"), "pair-members"))
+    members = written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+                      .join(classes, "class").select("first", "class"), "pair-members")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,18 +173,18 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 75,
                       .agg(F.min("row").alias("first")), "class-rows")
     frequencies = _frequencies(scanned.where("chunk is not null"))
 
-    shared = Window.partitionBy("shingle")
-    lists = written(_prefixes(texts.where("id is not null"), words, percent, frequencies)
-                    .withColumn("leader", F.min(F.struct("at", "n", "class")).over(shared))
-                    .withColumn("others", F.min("class").over(shared) != F.max("class").over(shared))
-                    .where("others").drop("others"), "shared-shingles")
+    found = written(_prefixes(texts.where("id is not null"), words, percent, frequencies), "prefixes")
+    leaders = (found.groupBy("shingle").agg(F.min(F.struct("at", "n", "class")).alias("leader"), F.min("class").alias("least"),
+                                            F.max("class").alias("greatest")).where("least != greatest").select("shingle", "leader"))
+    lists = written(found.join(leaders, "shingle"), "shared-shingles")
     leader = F.col("leader")
     led = lists.where((F.col("class") != leader["class"]) & _may_link(F.col("n"), F.col("at"), leader["n"], leader["at"], percent))
-    links = _verified(led.select(F.least("class", leader["class"]).alias("a"), F.greatest("class", leader["class"]).alias("b")),
-                      texts, classes, words, percent)
+    compared = written(led.select(F.least("class", leader["class"]).alias("a"), F.greatest("class", leader["class"]).alias("b"))
+                       .distinct(), "pairs")
+    links = _linking(compared, texts, classes, words, percent)
 
     known = connected_components(links)
-    member = small_side(written(known.select(F.col("node").alias("class"), F.col("component").alias("known")), "known"))
+    member = written(known.select(F.col("node").alias("class"), F.col("component").alias("known")), "known")
     of_leader = member.select(F.col("class").alias("leader"), F.col("known").alias("led"))
     grouped = (lists.select("shingle", "class", "n", "at", leader["class"].alias("leader"))
                .join(member, "class", "left").join(of_leader, "leader", "left")
@@ -190,8 +193,8 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 75,
     outside = grouped.where("known != led").select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("class", "n", "at", "known")])
     rest = grouped.join(outside, "shingle").where(
         (F.col("known") != F.col("known_2")) & _may_link(F.col("n"), F.col("at"), F.col("n_2"), F.col("at_2"), percent))
-    more = _verified(rest.select(F.least("class", "class_2").alias("a"), F.greatest("class", "class_2").alias("b")),
-                     texts, classes, words, percent)
+    pairs = rest.select(F.least("class", "class_2").alias("a"), F.greatest("class", "class_2").alias("b")).distinct()
+    more = _linking(written(pairs.join(compared, ["a", "b"], "left_anti"), "more-pairs"), texts, classes, words, percent)
 
     first = classes.select(F.col("class").alias("a"), F.col("first").alias("a_row"))
     second = classes.select(F.col("class").alias("b"), F.col("first").alias("b_row"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordgap.llm.kept import release
 from ordgap.llm.tokens import small_batches
 
 BUCKETS = 1 << 16
@@ -49,26 +50,35 @@ def ngram_buckets(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """weights[bucket, language] hold inverse document frequency and temperature already."""
+    """weights[bucket, language] hold inverse document frequency and temperature already.
+
+    `usual` marks the buckets that at least one training text in a thousand holds.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """(language, probability, share of the text's n-grams that are usual in the training texts).
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, probability); (und, 0) for null, for texts without a letter and without languages."""
+        (und, 0, 0) for null, for texts without a letter and without languages. The probability compares
+        the learned languages only; a text in another language shows by its unusual n-grams.
+        """
         buckets = ngram_buckets(text)
         if not len(buckets) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         logits = self.weights.take(buckets, axis=0).mean(axis=0, dtype="f8") + self.bias
         odds = np.exp(logits - logits.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        return self.languages[best], float(odds[best] / odds.sum()), float(self.usual[buckets].mean())
 
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
     """Number of texts that hold each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         total = np.zeros(BUCKETS, "i8")
         for batch in batches:
             for text in batch.column(0):
@@ -148,8 +158,9 @@ def fit_language_model(labelled: DataFrame, epochs: int = 3, sample_documents: i
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), "f4"), np.zeros(0))
-    idf = np.log((1 + sum(counts.values())) / (1 + _document_frequencies(rows))) + 1
+        return LanguageModel([], np.zeros((BUCKETS, 0), "f4"), np.zeros(0), np.zeros(BUCKETS, bool))
+    held, texts = _document_frequencies(rows), sum(counts.values())
+    idf = np.log((1 + texts) / (1 + held)) + 1
     share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in
                                         (lang, sample_documents / len(languages) / counts[lang])]), F.col("lang"))
     chance = F.pmod(F.xxhash64(F.lit("sample"), "id", "text"), F.lit(1 << 30)) / (1 << 30)
@@ -169,18 +180,19 @@ def fit_language_model(labelled: DataFrame, epochs: int = 3, sample_documents: i
     logits = np.array([v @ weights[rows] for rows, v, _ in (examples[i] for i in kept_out)])
     temperature = _temperature(logits, np.array([examples[i][2] for i in kept_out], int))
     return LanguageModel(languages, (weights[:-1] * idf[:, None] * SCALE / temperature).astype("f4"),
-                         weights[-1] / temperature)
+                         weights[-1] / temperature, held > texts / 1_000)
 
 
 def language_of(text_col: str, model: LanguageModel) -> Column:
-    """Struct (lang_pred, score) of a whole text, from the text alone."""
-    @F.pandas_udf("lang_pred string, score double")
+    """Struct (lang_pred, score, usual) of a whole text, from the text alone."""
+    @F.pandas_udf("lang_pred string, score double, usual double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        release()
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "usual"])
 
     return predict(F.col(text_col))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang_pred, score) for every document row; other columns are left out."""
-    return docs.select(id_col, language_of(text_col, model).alias("found")).select(id_col, "found.*")
+    return docs.select(id_col, language_of(text_col, model).alias("found")).select(id_col, "found.lang_pred", "found.score")

@@ -115,7 +115,8 @@ def find_secrets(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = candidates(docs, rules, id_col, text_col)
     if chosen is not None:
-        chosen = chosen.withColumnRenamed("id", "candidate")
+        # Written, its size is known, and few candidates go to the texts instead of the texts to them.
+        chosen = written(chosen.withColumnRenamed("id", "candidate"), "secret-candidates")
         texts = texts.join(chosen, F.col("id").eqNullSafe(F.col("candidate")), "left")
     scanned = [_matches(r, F.col("text"), F.array_contains("kinds", r.kind) if trigram_query(r.pattern) else F.lit(True))
                for r in rules]

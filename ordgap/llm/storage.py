@@ -3,17 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from ordgap.session import scratch_path
 
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A written table of narrow rows, marked for broadcast only if it is counted as small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet in the shared folder and read back.

@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordgap.llm.kept import kept, release
 from ordgap.llm.storage import written
 from ordgap.llm.tokens import KEPT_WORDS, small_batches
 from ordgap.llm.unigram_counts import MARK
@@ -96,26 +96,19 @@ class Lattice:
                     counts[piece] += share if piece != BYTE else share * len(text[end - 1].encode())
 
 
-@lru_cache(maxsize=1)
-def _lattice(pieces: tuple[tuple[str, float], ...]) -> Lattice:
-    """The worker's lattice, kept from task to task."""
-    return Lattice(dict(pieces))
-
-
 def fitted_pieces(words: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
     """The pieces' log probabilities after one round of expectation maximisation over different words.
 
     The given ones count as PRIOR pieces seen before.
     """
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, counts = _lattice(listed), defaultdict(float)
+        lattice, counts = kept(Lattice, pieces), defaultdict(float)
         for batch in batches:
             for word in batch.column(0).to_pylist():
                 lattice.add_expected(word, counts)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())],
                                          names=["piece", "expected"])
 
-    listed = tuple(pieces.items())
     found = words.select("word").mapInArrow(expect, "piece string, expected double").groupBy("piece").agg(F.sum("expected"))
     counts = dict(map(tuple, found.collect()))  # one row per piece of the vocabulary at most
     total = math.fsum(counts.values()) + PRIOR
@@ -131,6 +124,7 @@ def _split(text: str | None) -> list[bytes]:
 def _counted(docs: DataFrame) -> DataFrame:
     """(word, learned, seen): how often the training texts and all texts hold each word, and the end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         learned, others = Counter(), Counter()
         for batch in batches:
             for part in small_batches(batch, 200):
@@ -161,6 +155,7 @@ def _sums(docs: DataFrame, frequent: dict[bytes, tuple[bool, float, float]]) ->
     text. The others are the text's remaining words, without scores.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for part in small_batches(batch, 200):
                 rows, words, times, sums = [], [], [], []
@@ -200,13 +195,12 @@ def _sums(docs: DataFrame, frequent: dict[bytes, tuple[bool, float, float]]) ->
 def _spelled(words: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """Adds `spelling`, the natural logarithm of each word's probability over all segmentations."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(listed)
+        lattice = kept(Lattice, pieces)
         for batch in batches:
             found = [lattice.log_probability(w) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
                                              names=["word", "learned", "seen", "spelling"])
 
-    listed = tuple(pieces.items())
     return words.select("word", "learned", "seen").mapInArrow(spell, "word string, learned long, seen long, spelling double")
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ordgap.llm.kept import kept
+
 KEPT_WORDS = 600_000
 LONGEST_KEPT = 64
 
@@ -72,7 +73,7 @@ class WordIds(RecentWords):
         elif word.isalpha() and word.islower() and max(word) < "\u0100":
             return array("I", [t.id for t in self.merge(word.translate(self.byte_letters))]).tobytes()
         letters = word.rstrip(".,!?;:")
-        if letters != word and letters.isalpha():
+        if letters != word and letters.lower().isalpha():  # else lower case adds a mark, which joins the punctuation
             return self[letters] + self[word[len(letters):]]
         return self._encode(word)
 
@@ -89,10 +90,9 @@ class WordIds(RecentWords):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
 def word_ids(spec: bytes) -> WordIds:
     """The worker's encoder, kept from task to task."""
-    return WordIds(spec)
+    return kept(WordIds, spec)
 
 
 def small_batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:

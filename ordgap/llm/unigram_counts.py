@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from ordgap.llm.kept import kept
 from ordgap.llm.tokens import RecentWords, small_batches
 
 MARK = "▁"
@@ -73,16 +73,14 @@ class PieceCounts(RecentWords):
         return sum(map(self.__getitem__, WORD_START.split(text) if "  " in text or text[0] == " " else text.split(" ")))
 
 
-@lru_cache(maxsize=1)
 def piece_counts(model: bytes) -> PieceCounts:
-    """The worker's counter, kept from task to task."""
     return PieceCounts(unigram_pieces(model))
 
 
 def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens) for every document row; null and empty texts count 0, other columns are left out."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = piece_counts(model)
+        counts = kept(piece_counts, model)
         for batch in batches:
             for part in small_batches(batch):
                 n = [counts.count(t) for t in part.column(1).to_pylist()]

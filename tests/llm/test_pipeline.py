@@ -54,6 +54,13 @@ def test_a_copied_text_leaves_the_other_text_of_its_id(spark):
     assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[3], rows[6]])
 
 
+def test_texts_in_a_language_that_was_not_learned_go(spark, corpus):
+    docs = jobs.table(spark, corpus, "documents").select("doc_id", "text", "lang")
+    foreign = [(9001, "Это предложение написано на русском языке и не должно остаться", None), (9002, "日本語のテキスト", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(foreign, docs.schema)), corpus)
+    assert kept.where("doc_id > 9000").count() == 0 and kept.count() > 0.97 * docs.where("text rlike '[a-z]'").count()
+
+
 def test_span_lists_are_not_forced_through_the_driver(spark):
     # A made-up credential for the test.
     docs = spark.createDataFrame([(1, "token = abcdefabcdefabcdef99", 28)], "doc_id long, text string, n_chars long")

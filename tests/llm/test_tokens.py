@@ -1,6 +1,7 @@
 """Token files, packing and token counts against the tokenizers themselves."""
 
 import os
+import random
 import zlib
 from array import array
 from collections import defaultdict
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 from ordgap.llm import jobs
 from ordgap.llm.packing import plan_places
 from ordgap.llm.token_files import decode_ranks, encode_ranks
-from ordgap.llm.tokens import tokenizer_file
+from ordgap.llm.tokens import WordIds, tokenizer_file
 from ordgap.llm.unigram_counts import PieceCounts, unigram_pieces
 
 
@@ -99,3 +100,11 @@ def test_ties_go_to_the_longest_last_piece():
 def test_empty_tables_give_no_rows(spark, empty_corpus):
     for job in (jobs.token_id_digests, jobs.packed_sequences, jobs.token_counts):
         assert job(spark, empty_corpus).count() == 0
+
+
+def test_capitals_with_marks_in_lower_case_keep_their_ids(word_tokenizer):
+    rng = random.Random(4)
+    parts = ["\u0130", "VERD\u0130", "i", "\u0307", "\u0301", "e", "É", "ß", "Σ", "ΑΣ", ".", ",", "!", "?", ";", " ", "\n", "a1", "-"]
+    words = WordIds(tokenizer_file(jobs.WORD_TOKENIZER))
+    for text in ["VERD\u0130.", "VERD\u0130. \u0130, \u0130.", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000))]:
+        assert words.encode(text) == array("I", word_tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), text
