@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordgap.llm.storage import written
 
 
-HOT = 1_000
-
-
-def _to_smallest(edges: DataFrame, count: int) -> DataFrame:
-    """(a, b, least): each edge with the smallest node among `a` and its neighbours.
-
-    Nodes with at least a thousandth of the `count` edges are a thousand at most. They are sent to the
-    edges, which thus stay where they are, and no task has to hold the edges of such a node.
-    """
-    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"), (F.count("*") * HOT >= count).alias("hot"))
-    hot = F.broadcast(least.where("hot").select(F.col("node").alias("hot_node"), F.col("m").alias("hot_m")))
-    met = edges.join(hot, F.col("a") == F.col("hot_node"), "left")
-    others = met.where("hot_node is null").join(least.where("not hot"), F.col("a") == F.col("node")).select("a", "b", "m")
-    return (met.where("hot_node is not null").select("a", "b", F.col("hot_m").alias("m")).unionByName(others)
-            .select("a", "b", F.least("a", "m").alias("least")))
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """(a, b, least): each edge with the smallest node among `a` and its neighbours."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "node")
+    return edges.join(least, F.col("a") == F.col("node")).select("a", "b", F.least("a", "m").alias("least"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,22 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large stars link each node's larger neighbours to its smallest one, small stars the smaller
     ones; the graph is a forest of stars after a number of turns that grows with the logarithm of
-    its size. Loops and repeated edges are ignored; no task holds a component.
+    its size. Loops and repeated edges are ignored. The edges of a star's centre meet in one join key, as
+    rows of two numbers; adaptive execution splits them where they are many.
     """
-    def marked(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
-
-    def rows(*pairs: tuple[str, str]) -> Column:
-        return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
-
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = written(down.where("a > b").distinct(), "edges")
-    last, mark = None, marked(edges)
-    while mark != last:
-        large = written(_to_smallest(edges.select(rows(("a", "b"), ("b", "a"))), 2 * mark[0]).where("b > a")
-                        .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "large-stars")
-        small = _to_smallest(large, 2 * mark[0]).select(rows(("a", "least"), ("b", "least")))
-        edges = written(small.where("a > b").distinct(), "edges")
-        last, mark = mark, marked(edges)
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    edges, mark = written(down.where("a > b").distinct(), "edges"), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = _to_smallest(large)
+        edges = written(small.select("a", F.col("least").alias("b"))
+                        .unionByName(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
+                        .where("a > b").distinct(), "edges")
+        last, mark = mark, edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).head()
+        if mark == last:
+            roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ordgap.llm.components import connected_components
 from ordgap.llm.kept import release
 from ordgap.llm.shingles import shingle_set
-from ordgap.llm.storage import written
+from ordgap.llm.storage import small_side, written
 from ordgap.llm.tokens import small_batches
 
 COUNTERS = 1 << 22  # shingle frequencies are summed in so many hashed counters
@@ -75,12 +75,11 @@ def _frequencies(chunks: DataFrame) -> np.ndarray:
         for batch in batches:
             for chunk, counters in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 total[chunk] = total.get(chunk, 0) + np.frombuffer(counters, "u4").astype("i8")
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([np.minimum(c, 0xFFFFFFFF).astype("u4").tobytes() for c in total.values()], pa.binary())],
                                          names=["chunk", "counters"])
 
     rows = chunks.select("chunk", "counters").repartition("chunk").mapInArrow(add, "chunk int, counters binary")
-    total = np.frombuffer(b"".join(r["counters"] for r in sorted(rows.collect(), key=lambda r: r["chunk"])), "i8")
-    return np.minimum(total, 0xFFFFFFFF).astype("u4")  # only their order matters
+    return np.frombuffer(b"".join(r["counters"] for r in sorted(rows.collect(), key=lambda r: r["chunk"])), "u4")
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
@@ -136,8 +135,8 @@ def _row_key(text_hash: Column) -> Column:
 
 def _linking(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link, each compared once on its whole sets."""
-    members = written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-                      .join(classes, "class").select("first", "class"), "pair-members")
+    members = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+                      .join(classes, "class").select("first", "class"), "pair-members"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +184,7 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 75,
     links = _linking(compared, texts, classes, words, percent)
 
     known = connected_components(links)
-    member = written(known.select(F.col("node").alias("class"), F.col("component").alias("known")), "known")
+    member = small_side(written(known.select(F.col("node").alias("class"), F.col("component").alias("known")), "known"))
     of_leader = member.select(F.col("class").alias("leader"), F.col("known").alias("led"))
     grouped = (lists.select("shingle", "class", "n", "at", leader["class"].alias("leader"))
                .join(member, "class", "left").join(of_leader, "leader", "left")
