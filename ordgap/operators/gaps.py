@@ -121,6 +121,23 @@ def gap_table(levels: DataFrame) -> DataFrame:
     return q.select(*UNIT_KEYS, *[(F.lit(SQRT2) * F.col(f"z_{c}")).alias(c) for c, _, _, _ in GAPS])
 
 
+def changed_gaps(first: DataFrame, current: DataFrame, least: float = 1e-6) -> DataFrame:
+    """Gaps of two gap tables that only one of them has or that differ by more than `least`.
+
+    One row per unit and gap group. `change` is null where a gap is missing or infinite.
+    """
+    def listed(table: DataFrame, mine: str, other: str) -> DataFrame:
+        each = F.inline(F.array(*[F.struct(F.lit(label).alias("gap_group"), F.col(c).alias(mine)) for c, _, _, label in GAPS]))
+        return table.select(*UNIT_KEYS, each).withColumn(other, F.lit(None).cast("double"))
+
+    both = (listed(first, "v_first", "v_current").unionByName(listed(current, "v_current", "v_first"))
+            .groupBy(*UNIT_KEYS, "gap_group").agg(F.max("v_first").alias("v_first"), F.max("v_current").alias("v_current")))
+    before, now = F.col("v_first"), F.col("v_current")
+    apart = (before != now) & (F.abs(now - before) > least)
+    change = F.when((F.abs(before) != float("inf")) & (F.abs(now) != float("inf")), now - before)
+    return both.where((before.isNull() != now.isNull()) | F.coalesce(apart, F.lit(False))).withColumn("change", change)
+
+
 def single_gap(levels: DataFrame, column: str) -> DataFrame:
     """One gap (v_hisp, v_black or v_econ) per unit, only units where it is defined."""
     gap = [g for g in GAPS if g[0] == column]

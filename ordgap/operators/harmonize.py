@@ -73,7 +73,7 @@ CA_LEVEL_COLUMNS = {
 # Natural keys of a score row; a later landing with the same key restates it.
 CA_NATURAL_KEY = ["file_year", "county_code", "district_code", "school_code", "test_id",
                   "subgroup_id", "grade"]
-WA_NATURAL_KEY = ["source_file", "district_code", "school_code", "test_subject",
+WA_NATURAL_KEY = ["year", "district_code", "school_code", "test_subject",
                   "test_administration_group", "student_group", "grade_level"]
 
 
@@ -85,17 +85,18 @@ def recode(c: Column, mapping: dict[str, str]) -> Column:
     return expr
 
 
-def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
+def latest_rows(df: DataFrame, key: list[str], first: bool = False) -> DataFrame:
     """One current row per natural key: latest loaded_at, then greatest source_file.
 
+    With `first`, the row that landed first instead, then the one with the smallest source_file.
+
     Exact repeats collapse as a side effect. Remaining ties (different rows with equal landing
     time and file) are broken by the full row so the result is deterministic. The window
     partitions by the whole natural key, which is fine-grained, so no single task receives a
     hot key.
     """
     others = [c for c in df.columns if c not in key and c not in ("loaded_at", "source_file")]
-    order = [F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
-    order += [F.col(c).desc_nulls_last() for c in others]
+    order = [F.col(c).asc_nulls_last() if first else F.col(c).desc_nulls_last() for c in ("loaded_at", "source_file", *others)]
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -109,7 +110,7 @@ def _unpivot_levels(df: DataFrame, ids: list[str], level_cols: dict[int, str], v
     return df.select(*ids, stacked).select(*ids, "_lv.performance_level", f"_lv.{value}")
 
 
-def ingest_ca_levels(ca_scores: DataFrame, ca_entities: DataFrame, ca_subgroups: DataFrame) -> DataFrame:
+def ingest_ca_levels(ca_scores: DataFrame, ca_entities: DataFrame, ca_subgroups: DataFrame, first: bool = False) -> DataFrame:
     """CA research-file rows to long level shares per school unit and canonical group.
 
     Restated rows are merged first (latest landing per natural key). District-total rows
@@ -125,7 +126,7 @@ def ingest_ca_levels(ca_scores: DataFrame, ca_entities: DataFrame, ca_subgroups:
     )
     # The subgroup is part of the natural key, so other groups can go before rows are ranked.
     wanted = scores.join(groups.select("subgroup_id"), "subgroup_id", "left_semi")
-    current = latest_rows(wanted, CA_NATURAL_KEY)
+    current = latest_rows(wanted, CA_NATURAL_KEY, first)
     rows = (
         current
         .where((F.col("school_code") != "0000000")
@@ -190,13 +191,13 @@ def ingest_or_levels(or_scores: DataFrame) -> DataFrame:
     )
 
 
-def ingest_wa_levels(wa_scores: DataFrame) -> DataFrame:
+def ingest_wa_levels(wa_scores: DataFrame, first: bool = False) -> DataFrame:
     """WA report-card rows to long level shares per school unit and canonical group.
 
     Restated rows are merged first. Alternate-test, science, all-grade, district-total and
     state-total rows are dropped. Censored cells such as '<5%' read as their bound.
     """
-    current = latest_rows(wa_scores, WA_NATURAL_KEY)
+    current = latest_rows(wa_scores.withColumn("year", span_year_label("source_file")), WA_NATURAL_KEY, first)
     rows = (
         current
         .where((F.col("test_administration_group") == "General")
@@ -205,7 +206,6 @@ def ingest_wa_levels(wa_scores: DataFrame) -> DataFrame:
                & ~F.coalesce(F.col("school_name").contains("Total"), F.lit(False))
                & ~F.coalesce(F.col("district_name").contains("Total"), F.lit(False))
                & F.col("school_code").isNotNull())
-        .withColumn("year", span_year_label("source_file"))
         .withColumn("content", F.when(F.col("test_subject") == "English Language Arts", "ELA")
                     .otherwise(F.col("test_subject")))
         .withColumn("student_group", recode(F.col("student_group"), WA_GROUP_LABELS))
@@ -238,12 +238,15 @@ def level_table(ca: DataFrame, or_: DataFrame, wa: DataFrame, min_n: float = 5.0
     return union.where(F.col("n") > min_n)
 
 
-def level_table_from_sources(t: dict[str, DataFrame], min_n: float = 5.0) -> DataFrame:
-    """Level table straight from the landed tables (keys: ca_scores, ca_entities, ...)."""
+def level_table_from_sources(t: dict[str, DataFrame], min_n: float = 5.0, first: bool = False) -> DataFrame:
+    """Level table straight from the landed tables (keys: ca_scores, ca_entities, ...).
+
+    With `first`, restated rows count as they landed first.
+    """
     return level_table(
-        ingest_ca_levels(t["ca_scores"], t["ca_entities"], t["ca_subgroups"]),
+        ingest_ca_levels(t["ca_scores"], t["ca_entities"], t["ca_subgroups"], first),
         ingest_or_levels(t["or_scores"]),
-        ingest_wa_levels(t["wa_scores"]),
+        ingest_wa_levels(t["wa_scores"], first),
         min_n,
     )
 

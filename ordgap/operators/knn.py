@@ -222,6 +222,25 @@ def rank_weight_predictions(neighbours: DataFrame, key: list[str], ks: list[int]
                          (2.0 / kk * F.col("_s") - F.col("_t") / (kk * kk)).alias("prediction"))
 
 
+def weighted_predictions(neighbours: DataFrame, key: list[str], k: int, value: str = "nb_v") -> DataFrame:
+    """Predictions from the k nearest neighbours under five weightings, one row per query and weighting.
+
+    Distances count relative to that of neighbour k + 1, so `neighbours` must hold k + 1 a query. With
+    fewer, k is one less than their number, and a query with one neighbour gets no prediction.
+    """
+    count = F.count("*").over(Window.partitionBy(*key))
+    near = neighbours.where(F.col("rank") <= k + 1).withColumn("_k", count - 1)
+    reach = F.max("distance").over(Window.partitionBy(*key))
+    share = F.least(F.greatest(F.col("distance") / F.greatest(reach, F.lit(1e-6)), F.lit(1e-6)), F.lit(1 - 1e-6))
+    near = near.withColumn("_d", share).where(F.col("rank") <= F.col("_k"))
+    d = F.col("_d")
+    weights = {"rectangular": F.lit(1.0), "triangular": 1 - d, "epanechnikov": 1 - d * d, "inverse": 1 / d,
+               "rank": 2 - (2 * F.col("rank") - 1) / F.col("_k")}
+    sums = near.groupBy(*key).agg(*[(F.sum(w * F.col(value)) / F.sum(w)).alias(name) for name, w in weights.items()])
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("weighting"), F.col(name).alias("prediction")) for name in weights]))
+    return sums.select(*key, each)
+
+
 def fit_metrics(df: DataFrame, keys: list[str], v: str = "v", p: str = "prediction") -> DataFrame:
     """rmse, rsq (squared Pearson correlation; NULL when v or the prediction is constant), rows."""
     var_v, var_p = F.var_pop(v), F.var_pop(p)

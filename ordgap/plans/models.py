@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordgap.operators.knn import fit_metrics, group_scales, knn_join, rank_weight_predictions
-from ordgap.operators.panel import finite, wave
+from ordgap.operators.knn import fit_metrics, group_scales, knn_join, rank_weight_predictions, weighted_predictions
+from ordgap.operators.panel import LONG_KEYS, finite, wave
 from ordgap.operators.resample import train_test_split as _split
 from ordgap.operators.resample import vfold_assignment as _vfold
+from ordgap.operators.spatial import moran_index, nearest_others
 from ordgap.plans import stages
 
 GROUP = ["content", "gap_group"]
@@ -78,6 +79,23 @@ def knn_next_year_full_metrics(spark: SparkSession, root: str) -> DataFrame:
     return fit_metrics(knn_next_year_full_predictions(spark, root), GROUP)
 
 
+def knn_weighting_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Next-year accuracy of the k=10 model under five ways to weight its neighbours."""
+    pred = weighted_predictions(_next_year_neighbours(spark, root), GROUP + ROW_ID + ["v"], K_FIXED)
+    return fit_metrics(pred, GROUP + ["weighting"]).select(*GROUP, "weighting", "rmse", "rsq")
+
+
+def gap_spatial_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
+    """Moran's I of school gaps over their ten nearest schools, per year, content and gap group."""
+    lp = stages.long_panel(spark, root)
+    name = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in LONG_KEYS])
+    points = lp.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & finite("v")).withColumn("point", name)
+    group = ["year", *GROUP]
+    near = stages.materialize(spark, root, "nearest_schools_of_year",
+                              lambda: nearest_others(points, group, LOCATION, TIE, "point", "v", K_FIXED))
+    return moran_index(near, group, "point", "v")
+
+
 def knn_next_year_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     pred = _scored(_next_year_neighbours(spark, root), list(range(1, K_MAX + 1)), "drop")
     return fit_metrics(pred, GROUP + ["neighbors"]).select(*GROUP, "neighbors", "rmse", "rsq")

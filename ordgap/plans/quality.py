@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ordgap.functions.text import ca_year_label, directory_year_label, or_file_content, or_file_year, span_year_label
 from ordgap.operators import qa
 from ordgap.operators import restate
-from ordgap.operators.gaps import GAP_LABELS
+from ordgap.operators.gaps import GAP_LABELS, changed_gaps, gap_table
+from ordgap.operators.harmonize import level_table_from_sources
 from ordgap.plans import etl, stages
 from ordgap.sources.landing import read_table
 
@@ -166,6 +167,12 @@ def latest_score_rows(spark: SparkSession, root: str) -> DataFrame:
                               .select("state", "key_text", "source_file", "loaded_at", "versions"))
 
 
+def restatement_gap_changes(spark: SparkSession, root: str) -> DataFrame:
+    """School gaps that changed, appeared or vanished because score rows were restated after they first landed."""
+    first = level_table_from_sources(stages.sources(spark, root), first=True)
+    return changed_gaps(gap_table(first), stages.unit_gaps(spark, root))
+
+
 def restated_rows_audit(spark: SparkSession, root: str) -> DataFrame:
     return restate.restatement_audit(_score_history(spark, root))
 

@@ -70,6 +70,19 @@ def files_under(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], .
     return tuple(sorted(found))
 
 
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file in UTF-8, compressed or not, without a byte order mark."""
+    jvm = spark.sparkContext._jvm
+    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables inside the shared checkpoint folder."""
     import uuid

@@ -8,11 +8,17 @@ Catalyst prunes columns and pushes filters into the scan; CSV/TSV landings of th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import fnmatch
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from ordgap.functions.text import snake_name
+from ordgap.functions.text import null_tokens, snake_name
+from ordgap.session import files_under, first_line
 
 
 def _text(*names: str) -> list[StructField]:
@@ -74,47 +80,49 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
     return {n: read_table(spark, root, n) for n in names}
 
 
+# Text that survives quotes, separators, outer spaces and line breaks in its values.
+TEXT_FORMAT = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_delimited(spark: SparkSession, path: str, name: str, sep: str = ",",
-                   header: bool = True, path_glob: str | None = None) -> DataFrame:
+                   header: bool = True, path_glob: str | None = None, sources: dict[str, str] | None = None,
+                   missing: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV/TSV landings of a table (all columns as declared, no inference).
 
     Columns are bound by their header names, brought to snake case: every file may have its own
     order and set of columns; declared columns that a file lacks are null, others are left out.
     Headerless files (such as the CA subgroup catalogue) get the declared column names by
-    position. `path_glob` selects files by name inside a directory. The file of every row is
-    kept in `source_file` when the schema has that column and the file does not.
+    position. `path_glob` selects files by name inside a directory, subfolders included. Values keep
+    quotes, separators, spaces and line breaks; an empty one is null.
+
+    The file of every row is kept in `source_file` when the schema has that column and the file does
+    not. `sources` names it for data sets of several files: folder -> name. Whole values in `missing`
+    become null.
     """
-    if header:
-        return _read_by_name(spark, path, SCHEMAS[name], sep, path_glob)
     schema = SCHEMAS[name]
-    has_source = "source_file" in schema.fieldNames()
-    file_schema = StructType([f for f in schema.fields if f.name != "source_file"]) if has_source else schema
-    reader = spark.read.schema(file_schema).option("sep", sep)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    df = reader.csv(path)
-    if has_source:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df.select(*schema.fieldNames())
-
-
-def _read_by_name(spark: SparkSession, path: str, schema: StructType, sep: str, path_glob: str | None) -> DataFrame:
-    """Files with equal header lines are read together; one line per file tells the headers."""
-    listing = spark.read.format("binaryFile")
-    if path_glob:
-        listing = listing.option("pathGlobFilter", path_glob)
-    by_header: dict[str, list[str]] = {}
-    for file in sorted(r["path"] for r in listing.load(path).select("path").collect()):
-        first = spark.read.text(file).head()
-        if first is not None:
-            by_header.setdefault(first["value"], []).append(file)
+    wanted = re.compile(fnmatch.translate(path_glob or "*"))
+    files = [f for f, size, _ in files_under(spark, path) if size and wanted.match(unquote(f).rpartition("/")[2])]
+    files = [f for f in files if not f.rpartition("/")[2].startswith(("_", "."))]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        found = next(csv.reader([first_line(spark, file)], delimiter=sep)) if header else [
+            c for c in schema.fieldNames() if c != "source_file"]
+        by_header.setdefault(tuple(map(snake_name, found)), []).append(file)
     result = spark.createDataFrame([], schema)
-    for header, files in by_header.items():
-        found = [snake_name(c.strip('"')) for c in header.lstrip("\ufeff").split(sep)]
-        types = {f.name: f.dataType for f in schema.fields}
-        file_schema = StructType([StructField(c, types.get(c, StringType())) for c in found])
-        rows = spark.read.schema(file_schema).option("header", True).option("sep", sep).csv(files)
-        if "source_file" in types and "source_file" not in found:
-            rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
-        result = result.unionByName(rows.select(*[c for c in schema.fieldNames() if c in rows.columns]), allowMissingColumns=True)
+    for found, same in by_header.items():
+        text = StructType(_text(*found))
+        rows = spark.read.schema(text).options(header=header, sep=sep, **TEXT_FORMAT).csv(same)
+        columns = [null_tokens(f.name, missing).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in found]
+        if "source_file" in schema.fieldNames() and "source_file" not in found:
+            columns.append(_source_name(sources).alias("source_file"))
+        result = result.unionByName(rows.select(*columns), allowMissingColumns=True)
     return result
+
+
+def _source_name(sources: dict[str, str] | None) -> Column:
+    """The file's path, or the name given for its folder."""
+    file = F.col("_metadata.file_path")
+    if not sources:
+        return file
+    names = F.create_map(*[F.lit(x) for folder, name in sources.items() for x in (folder.rstrip("/").rpartition("/")[2], name)])
+    return F.coalesce(F.try_element_at(names, F.element_at(F.split(file, "/"), -2)), file)

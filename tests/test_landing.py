@@ -1,3 +1,4 @@
+import csv
 import os
 import tempfile
 
@@ -30,3 +31,19 @@ def test_files_with_their_own_column_order_are_read_by_name(spark):
     assert (a.sch_name, a.ncessch, a.state_abbr) == ("School A", "530000000042", None)
     assert (b.sch_name, b.ncessch, b.state_abbr) == ("School B", None, "OR")
     assert a.source_file.endswith("a_1617.csv") and b.source_file.endswith("b_1718.csv")
+
+
+def test_quotes_separators_spaces_and_line_breaks_survive(spark, tmp_path):
+    # Made-up values for the test.
+    names = ['He said "hi", ok', "two\nlines", " outer spaces ", "a,b", '"', "007", "--"]
+    for part, columns in {"one": ["School Name", "Name, old", "Type ID"], "two": ["Type ID", "School Name"]}.items():
+        (tmp_path / part).mkdir()
+        with open(tmp_path / part / "part-0.csv", "w", newline="") as f:
+            out = csv.writer(f)
+            out.writerow(columns)
+            out.writerows([{"School Name": n, "Name, old": "x", "Type ID": f"{part}{i}"}[c] for c in columns] for i, n in enumerate(names))
+    found = read_delimited(spark, str(tmp_path), "ca_entities", sources={str(tmp_path / "one"): "first.txt"}, missing=("--",)).collect()
+    assert {r["type_id"]: r["school_name"] for r in found} == {
+        f"{part}{i}": None if n == "--" else n for part in ("one", "two") for i, n in enumerate(names)}
+    assert {r["source_file"] for r in found if r["type_id"].startswith("one")} == {"first.txt"}
+    assert all(r["source_file"].endswith("two/part-0.csv") for r in found if r["type_id"].startswith("two"))
