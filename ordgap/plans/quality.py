@@ -15,6 +15,7 @@ from ordgap.operators import qa
 from ordgap.operators import restate
 from ordgap.operators.gaps import GAP_LABELS, changed_gaps, gap_table
 from ordgap.operators.harmonize import level_table_from_sources
+from ordgap.operators.ingest_checks import district_totals, dropped_rows
 from ordgap.plans import etl, stages
 from ordgap.sources.landing import read_table
 
@@ -145,6 +146,17 @@ def invalid_score_values(spark: SparkSession, root: str) -> DataFrame:
     return qa.invalid_value_counts(quarantined)
 
 
+def level_table_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows that the ingest rules keep out of the level table, with the rule; written to quarantine."""
+    return stages.materialize(spark, root, "quarantine_dropped_rows", lambda: dropped_rows(stages.sources(spark, root)))
+
+
+def district_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Students in the schools' rows against the district totals of the same files."""
+    t = stages.sources(spark, root)
+    return district_totals(t["ca_scores"], t["wa_scores"])
+
+
 def _score_versions(spark: SparkSession, root: str) -> DataFrame:
     t = stages.sources(spark, root)
     return stages.materialize(spark, root, "score_versions",
