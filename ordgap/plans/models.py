@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordgap.operators.knn import fit_metrics, group_scales, knn_join, rank_weight_predictions, weighted_predictions
 from ordgap.operators.panel import LONG_KEYS, finite, wave
+from ordgap.operators.resample import district_folds
 from ordgap.operators.resample import train_test_split as _split
 from ordgap.operators.resample import vfold_assignment as _vfold
 from ordgap.operators.spatial import moran_index, nearest_others
@@ -33,6 +34,7 @@ TIE = ["state", "school_id", "ncessch", "year"]
 LOCATION = ["lon", "lat"]
 LOCATION_WAVE = ["lon", "lat", "wave"]
 MODELS = {"Geography Only": LOCATION, "Geography + Academic Year": LOCATION_WAVE}
+POOLED_YEARS = ("1415", "1516", "1617")
 K_MAX = 50
 K_FIXED = 10
 SEED = 1
@@ -159,40 +161,42 @@ def vfold_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _analysis_scales(folds: DataFrame, features: list[str]) -> DataFrame:
-    """SD of each feature over the analysis rows (all folds but one) per (group, repeat, fold)."""
+    """SD of each feature over the analysis rows (all folds but one) per (group, repeat, fold).
+
+    A feature that is constant there gets an infinite scale, so it adds nothing to a distance.
+    """
     keys = GROUP + ["repeat"]
-    sums = [F.count(F.lit(1)).alias("_n")]
-    for f in features:
-        sums += [F.sum(f).alias(f"_s1_{f}"), F.sum(F.col(f) * F.col(f)).alias(f"_s2_{f}")]
-    per_fold = folds.groupBy(*keys, "fold").agg(*sums)
-    w = Window.partitionBy(*keys)
-    out = per_fold
-    cols = [*keys, "fold"]
-    n_a = F.sum("_n").over(w) - F.col("_n")
+    per_fold = folds.groupBy(*keys, "fold").agg(F.count("*").alias("n"), *[
+        agg(f).alias(f"{name}_{f}") for f in features
+        for name, agg in (("mean", F.avg), ("var", F.var_pop), ("min", F.min), ("max", F.max))])
+    own = per_fold.select(*keys, "fold", *[F.col(f"mean_{f}").alias(f"own_{f}") for f in features])
+    pairs = own.join(per_fold.withColumnRenamed("fold", "other"), keys).where("fold != other")
+    n, scales = F.sum("n"), []
     for f in features:
-        s1 = F.sum(f"_s1_{f}").over(w) - F.col(f"_s1_{f}")
-        s2 = F.sum(f"_s2_{f}").over(w) - F.col(f"_s2_{f}")
-        var = F.try_divide(s2 - s1 * s1 / n_a, n_a - 1)
-        sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-        out = out.withColumn(f"t_{f}", F.when(sd.isNull() | (sd <= 0), F.lit(1.0)).otherwise(sd))
-        cols.append(f"t_{f}")
-    return out.select(*cols)
+        apart = F.col(f"mean_{f}") - F.col(f"own_{f}")
+        squares = F.sum(F.col("n") * (F.col(f"var_{f}") + apart * apart)) - F.pow(F.sum(F.col("n") * apart), 2) / n
+        varies = F.min(f"min_{f}") < F.max(f"max_{f}")
+        scales.append(F.when(varies, F.sqrt(squares / (n - 1))).otherwise(F.lit(float("inf"))).alias(f"t_{f}"))
+    return pairs.groupBy(*keys, "fold").agg(*scales)
+
+
+def fold_metrics(folds: DataFrame, features: list[str]) -> DataFrame:
+    """rmse, rsq and rows of every fold predicted from the other folds of its repeat, for k = 1..50."""
+    group = GROUP + ["repeat"]
+    nb = knn_join(folds, folds, group=group, features=features, k=K_MAX, train_tie=TIE,
+                  query_key=ROW_ID + ["year", "fold", "v"], payload=["v"],
+                  grid_scale=group_scales(folds, group, features),
+                  score_scale=_analysis_scales(folds, features), score_scale_keys=["fold"],
+                  exclude=("fold", "fold"))
+    pred = rank_weight_predictions(nb, group + ROW_ID + ["year", "fold", "v"], list(range(1, K_MAX + 1)),
+                                   value="nb_v", beyond="drop")
+    return fit_metrics(pred, group + ["fold", "neighbors"])
 
 
 def _cv_metrics(spark: SparkSession, root: str, folds: DataFrame, model: str, features: list[str],
                 name: str) -> DataFrame:
-    def build() -> DataFrame:
-        group = GROUP + ["repeat"]
-        nb = knn_join(folds, folds, group=group, features=features, k=K_MAX, train_tie=TIE,
-                      query_key=ROW_ID + ["year", "fold", "v"], payload=["v"],
-                      grid_scale=group_scales(folds, group, features),
-                      score_scale=_analysis_scales(folds, features), score_scale_keys=["fold"],
-                      exclude=("fold", "fold"))
-        pred = rank_weight_predictions(nb, group + ROW_ID + ["year", "fold", "v"], list(range(1, K_MAX + 1)),
-                                       value="nb_v", beyond="drop")
-        return (fit_metrics(pred, group + ["fold", "neighbors"])
-                .select(F.lit(model).alias("model"), *GROUP, "repeat", "fold", "neighbors", "rmse", "rsq", "rows"))
-    return stages.materialize(spark, root, name, build)
+    return stages.materialize(spark, root, name, lambda: fold_metrics(folds, features).select(
+        F.lit(model).alias("model"), *GROUP, "repeat", "fold", "neighbors", "rmse", "rsq", "rows"))
 
 
 def knn_cv_sweep_location(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +219,41 @@ def knn_cv_sweep_pooled(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _district_folds(spark: SparkSession, root: str, years: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Held-out rows and folds of these years that follow from hashes of the rows' names."""
+    held, folds = district_folds(modelling_rows(spark, root).where(F.col("year").isin(*years)), GROUP)
+    return (stages.materialize(spark, root, f"district_held_{len(years)}", lambda: held),
+            stages.materialize(spark, root, f"district_folds_{len(years)}", lambda: folds))
+
+
+def knn_cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Fold metrics of the one-year and the two pooled models on folds that anyone can rebuild."""
+    runs = [("Geography Only 2016-17", LOCATION, POOLED_YEARS[-1:]), *[(m, f, POOLED_YEARS) for m, f in MODELS.items()]]
+    parts = [_cv_metrics(spark, root, _district_folds(spark, root, years)[1], model, features, f"cv_district_{len(years)}_{len(features)}")
+             for model, features, years in runs]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def knn_pooled_tuned_score(spark: SparkSession, root: str) -> DataFrame:
+    """The pooled models with the k of the lowest mean fold RMSE of each group, on held-out rows and on 2017-18."""
+    def build() -> DataFrame:
+        held, folds = _district_folds(spark, root, POOLED_YEARS)
+        train = folds.where("repeat = 1")
+        query = (held.withColumn("dataset", F.lit("2014-15 to 2016-17"))
+                 .unionByName(modelling_rows(spark, root).where("year = '1718'").withColumn("dataset", F.lit("2017-18"))))
+        means = knn_cv_fold_metrics(spark, root).groupBy("model", *GROUP, "neighbors").agg(F.avg("rmse").alias("rmse"))
+        chosen = best_k(means, ["model", *GROUP]).select("model", *GROUP, F.col("neighbors").alias("k"))
+        key, parts = GROUP + ROW_ID + ["year", "v", "dataset"], []
+        for model, features in MODELS.items():
+            near = knn_join(train, query, group=GROUP, features=features, k=K_MAX, train_tie=TIE, query_key=key[len(GROUP):], payload=["v"])
+            near = near.join(chosen.where(F.col("model") == model), GROUP).where("rank <= k")
+            # The list ends at the chosen k, so clipping the largest k to it uses just that many.
+            pred = rank_weight_predictions(near, [*key, "model", "k"], [K_MAX]).drop("neighbors")
+            parts.append(fit_metrics(pred, ["dataset", "model", *GROUP, "k"]))
+        return parts[0].unionByName(parts[1]).select("dataset", "model", *GROUP, F.col("k").alias("neighbors"), "rmse", "rsq", "rows")
+    return stages.materialize(spark, root, "knn_pooled_tuned_score", build)
+
+
 def _all_cv(spark: SparkSession, root: str) -> DataFrame:
     """Fold metrics of every CV sweep, labelled by dataset."""
     loc = knn_cv_sweep_location(spark, root).withColumn("dataset", F.lit("2016-17"))
@@ -299,15 +338,18 @@ def knn_next_year_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def results_table_by_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """RMSE, R squared and k by content and gap for validation, next-year and pooled next-year scores."""
-    val = knn_holdout_score(spark, root).select(F.lit("Validation 2016-17").alias("dataset"),
-                                                F.lit("Geography Only").alias("model"), *GROUP, "rmse", "rsq")
+    """RMSE, R squared and k by content and gap: one-year and pooled models, on held-out rows and on the next year."""
+    columns = ["dataset", "model", *GROUP, "rmse", "rsq", "neighbors"]
+    k10 = F.lit(K_FIXED).alias("neighbors")
+    only = F.lit("Geography Only").alias("model")
+    val = knn_holdout_score(spark, root).select(F.lit("Validation 2016-17").alias("dataset"), only, *GROUP, "rmse", "rsq", k10)
     nxt = fit_metrics(knn_next_year_residuals(spark, root), GROUP).select(
-        F.lit("Next year 2017-18").alias("dataset"), F.lit("Geography Only").alias("model"), *GROUP, "rmse", "rsq")
+        F.lit("Next year 2017-18").alias("dataset"), only, *GROUP, "rmse", "rsq", k10)
     pooled = knn_pooled_next_year_metrics(spark, root).select(
-        F.lit("Pooled, next year 2017-18").alias("dataset"), "model", *GROUP, "rmse", "rsq")
-    return (val.unionByName(nxt).unionByName(pooled)
-            .withColumn("neighbors", F.lit(K_FIXED)))
+        F.lit("Pooled, next year 2017-18").alias("dataset"), "model", *GROUP, "rmse", "rsq", k10)
+    tuned = knn_pooled_tuned_score(spark, root).withColumn("dataset", F.concat(F.lit("Pooled with tuned k, "), F.when(
+        F.col("dataset") == "2017-18", "next year 2017-18").otherwise("validation 2014-15 to 2016-17")))
+    return val.unionByName(nxt).unionByName(pooled).unionByName(tuned.select(*columns))
 
 
 def map_feed(spark: SparkSession, root: str) -> DataFrame:
