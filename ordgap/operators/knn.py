@@ -27,11 +27,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from ordgap.session import scratch_path
+from ordgap.session import written
 
 
 def group_scales(train: DataFrame, group: list[str], features: list[str], prefix: str = "s_") -> DataFrame:
@@ -44,12 +44,6 @@ def group_scales(train: DataFrame, group: list[str], features: list[str], prefix
     return out
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    df.write.mode("error").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features: list[str], k: int,
              train_tie: list[str], query_key: list[str], payload: list[str] = (),
              grid_scale: DataFrame | None = None, score_scale: DataFrame | None = None,
@@ -82,7 +76,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
         *[(F.col(f) / F.col(f"s_{f}")).alias(f"g_{f}") for f in features],
         *[F.col(f).alias(f"x_{f}") for f in features],
         *([F.col(exclude[1]).alias("_excl")] if exclude else []))
-    t = _write(spark, t, "knn-train")
+    t = written(t, "knn-train")
     q = (query.join(grid_scale, group)
          .join(score_scale, group + score_scale_keys)
          .select(*group, *query_key,
@@ -100,7 +94,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
         q = (q.join(n_fold, group + ["_qexcl"], "left")
              .withColumn("_n", F.col("_n") - F.coalesce("_nf", F.lit(0))).drop("_nf"))
     q = q.withColumn("_kk", F.least(F.lit(k), F.col("_n"))).where(F.col("_kk") > 0)
-    q = _write(spark, q, "knn-queries")
+    q = written(q, "knn-queries")
 
     # Per-group cell sizes: uniform-density start, refined for the densest cell; the final size.
     ranges = (t.select(*group, *[F.col(f"g_{f}") for f in features])
@@ -124,7 +118,7 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
     cap = float(max(cell_cap if cell_cap is not None else 4 * k, k, 16))
     refine = F.greatest(F.lit(0.0), F.ceil(F.log2(F.col("_mmax") / F.lit(cap)) / F.lit(float(d))))
     stats = stats.withColumn("_h", F.col("_h0") / F.pow(F.lit(2.0), refine))
-    stats = _write(spark, stats.select(*group, "_h", "_span"), "knn-cells")
+    stats = written(stats.select(*group, "_h", "_span"), "knn-cells")
     doublings = stats.agg(F.max(F.ceil(F.log2(F.greatest(F.col("_span") / F.col("_h"), F.lit(1.0)))))).head()[0]
     result_schema = _result_schema(q, t, group + query_key, train_tie + payload)
     if doublings is None:
@@ -175,13 +169,13 @@ def knn_join(train: DataFrame, query: DataFrame, *, group: list[str], features:
                .withColumn("_cert", F.col("_final") | (F.col("_dk").isNotNull() & (F.col("_dk") < F.col("_edge"))))
                .select(*qkey, "rank", *[f"nb_{c}" for c in train_tie + payload],
                        F.col("_dist").alias("distance"), "_cert"))
-        top = _write(spark, top, f"knn-top-{r}")
+        top = written(top, f"knn-top-{r}")
         outputs.append(top.where(F.col("_cert")).drop("_cert"))
         if final:
             break
         cert = top.where(F.col("_cert")).select(*qkey).distinct()
         remaining = remaining.join(cert, [remaining[c].eqNullSafe(cert[c]) for c in qkey], "left_anti")
-        remaining = _write(spark, remaining, f"knn-remaining-{r}")
+        remaining = written(remaining, f"knn-remaining-{r}")
         if remaining.count() == 0:
             break
     out = outputs[0]

@@ -25,7 +25,7 @@ from ordgap.operators.panel import LONG_KEYS, finite, wave
 from ordgap.operators.resample import district_folds
 from ordgap.operators.resample import train_test_split as _split
 from ordgap.operators.resample import vfold_assignment as _vfold
-from ordgap.operators.spatial import moran_index, nearest_others
+from ordgap.operators.spatial import hot_spot_links, hot_spots, linked_areas, moran_index, nearest_others
 from ordgap.plans import stages
 
 GROUP = ["content", "gap_group"]
@@ -87,15 +87,38 @@ def knn_weighting_comparison(spark: SparkSession, root: str) -> DataFrame:
     return fit_metrics(pred, GROUP + ["weighting"]).select(*GROUP, "weighting", "rmse", "rsq")
 
 
+PLACE_YEAR = ["year", *GROUP]
+
+
+def _points(spark: SparkSession, root: str) -> DataFrame:
+    """Long-panel rows with a place and a finite gap; `point` names each of them."""
+    name = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in LONG_KEYS])
+    return (stages.long_panel(spark, root).where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & finite("v"))
+            .withColumn("point", name))
+
+
+def _nearest_schools(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other points of each point, per year, content and gap group."""
+    return stages.materialize(spark, root, "nearest_schools_of_year", lambda: nearest_others(
+        _points(spark, root), PLACE_YEAR, LOCATION, TIE, "point", "v", K_FIXED))
+
+
 def gap_spatial_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     """Moran's I of school gaps over their ten nearest schools, per year, content and gap group."""
-    lp = stages.long_panel(spark, root)
-    name = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in LONG_KEYS])
-    points = lp.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & finite("v")).withColumn("point", name)
-    group = ["year", *GROUP]
-    near = stages.materialize(spark, root, "nearest_schools_of_year",
-                              lambda: nearest_others(points, group, LOCATION, TIE, "point", "v", K_FIXED))
-    return moran_index(near, group, "point", "v")
+    return moran_index(_nearest_schools(spark, root), PLACE_YEAR, "point", "v")
+
+
+def gap_hot_spot_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas of neighbouring schools with unusually high or low gaps, per year, content and gap group."""
+    near = _nearest_schools(spark, root)
+    spots = stages.materialize(spark, root, "gap_hot_spots", lambda: hot_spots(near, PLACE_YEAR, "point", "v"))
+    areas = linked_areas(hot_spot_links(spots, near, "point")).select(F.col("name").alias("point"), F.col("area").alias("_area"))
+    school = F.concat_ws("|", *[F.coalesce(k, F.lit("")) for k in ("state", "district_id", "school_id", "ncessch")])
+    rows = (spots.drop("v").join(areas, "point", "left").withColumn("_area", F.coalesce("_area", "point"))
+            .join(_points(spark, root).select("point", "lat", "lon", "v", school.alias("school")), "point"))
+    return (rows.groupBy(*PLACE_YEAR, "kind", "_area")
+            .agg(F.min("school").alias("area"), F.count("*").alias("schools"), F.avg("v").alias("mean_v"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+            .select(*PLACE_YEAR, "kind", "area", "schools", "mean_v", "lat", "lon"))
 
 
 def knn_next_year_k_sweep(spark: SparkSession, root: str) -> DataFrame:

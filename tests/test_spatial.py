@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ordgap.operators.knn import weighted_predictions
-from ordgap.operators.spatial import moran_index, nearest_others
+from ordgap.operators.spatial import hot_spot_links, hot_spots, linked_areas, moran_index, nearest_others
 
 
 def _moran(spark, points, k=3):
@@ -52,3 +52,41 @@ def test_weightings_by_relative_distance(spark):
     assert found["q", "rank"] == mean([0.75, 0.25])
     assert {k: p for k, p in found.items() if k[0] != "q"} == {("few", w): 1.0 for w in ("rectangular", "triangular", "epanechnikov", "inverse", "rank")}
     assert all(math.isfinite(p) for p in found.values())
+
+
+def test_areas_of_hot_spots_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    points = []
+    for i in range(150):
+        lon, lat = rng.random() * 10, rng.random() * 10
+        bump = 2.0 if lon < 2.5 else -2.0 if lon > 7 and (lat < 3 or lat > 7) else 0.0
+        points.append(("a", f"p{i:03}", lon, lat, bump + rng.gauss(0, 0.7)))
+    points += [("b", f"q{i}", float(i), 0.0, float(i)) for i in range(4)]  # the surroundings are the whole group
+    frame = spark.createDataFrame(points, "g string, name string, lon double, lat double, v double")
+    near = nearest_others(frame, ["g"], ["lon", "lat"], ["name"], "name", "v", 5).cache()
+    spots = hot_spots(near, ["g"], "name", "v")
+    found = {r["name"]: r["area"] for r in linked_areas(hot_spot_links(spots, near, "name")).collect()}
+
+    own = points[:150]
+    x, v = np.array([p[2:4] for p in own]), np.array([p[4] for p in own])
+    x /= x.std(0, ddof=1)
+    order = np.argsort(((x[:, None] - x) ** 2).sum(-1), 1, kind="stable")[:, :6]
+    z = (v[order].sum(1) - 6 * v.mean()) / (v.std() * math.sqrt(6 * 144 / 149))
+    kind = {i: "high" if z[i] > 0 else "low" for i in range(150) if abs(z[i]) >= 1.959964}
+    assert {r["name"]: r["kind"] for r in spots.collect()} == {own[i][1]: k for i, k in kind.items()}
+    label = {i: i for i in kind}
+    for _ in kind:
+        for i in kind:
+            for j in order[i]:
+                if kind.get(j) == kind[i]:
+                    label[i] = label[j] = min(label[i], label[j])
+    linked = {i for i in kind for j in order[i][1:] if kind.get(j) == kind[i]} | {j for i in kind for j in order[i][1:] if kind.get(j) == kind[i]}
+    assert found == {own[i][1]: own[label[i]][1] for i in linked} and len(set(found.values())) >= 3
+
+
+def test_areas_along_chains(spark):
+    names = [f"{i:03}" for i in range(60)]
+    random.Random(1).shuffle(names)
+    links = list(zip(names, names[1:])) + [("x", "y"), ("y", "x"), ("z", "z")]
+    found = {r["name"]: r["area"] for r in linked_areas(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert found == {n: "000" for n in names} | {"x": "x", "y": "x"}
