@@ -46,6 +46,6 @@ def place_effects(schools: DataFrame, fits: dict) -> DataFrame:
         above = found.select("model", *keys, (mean + F.col("effect")).alias("mean"), (t / f + var / (f * f)).alias("var"))
         part = found.select("model", F.lit(level).alias("component"),
                             *[(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in LEVEL_KEYS["Schools"]],
-                            "effect", F.sqrt(F.col("sigma2") * F.col("spread")).alias("std_error"), F.col("rows").cast("bigint").alias("rows"))
+                            (F.col("effect") + 0.0).alias("effect"), F.sqrt(F.col("sigma2") * F.col("spread")).alias("std_error"), F.col("rows").cast("bigint").alias("rows"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordgap.operators import community
 from ordgap.operators.knn import fit_metrics, group_scales, knn_join, rank_weight_predictions, weighted_predictions
 from ordgap.operators.panel import LONG_KEYS, finite, wave
 from ordgap.operators.resample import district_folds
@@ -121,6 +122,17 @@ def gap_hot_spot_areas(spark: SparkSession, root: str) -> DataFrame:
             .select(*PLACE_YEAR, "kind", "area", "schools", "mean_v", "lat", "lon"))
 
 
+def community_gap_model(spark: SparkSession, root: str) -> DataFrame:
+    """Traits of school and district that go with larger gaps, learnt from 2016-17 and scored on 2017-18."""
+    rows = modelling_rows(spark, root).where(F.col("year").isin("1516", "1617", "1718"))
+    sums = community.moments(community.with_traits(rows, stages.levels(spark, root)), [*GROUP, "year"], (*community.TERMS, "v"))
+    years: dict[tuple[str, str], dict[str, dict]] = {}
+    for r in sums.collect():  # one row per year, content and gap group
+        years.setdefault((r["content"], r["gap_group"]), {})[r["year"]] = r.asDict()
+    found = [(*group, *row) for group, y in sorted(years.items()) if len(y) == 3 for row in community.model_rows(y["1516"], y["1617"], y["1718"])]
+    return spark.createDataFrame(found, "content string, gap_group string, term string, coefficient double, penalty double, rmse double, rsq double")
+
+
 def knn_next_year_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     pred = _scored(_next_year_neighbours(spark, root), list(range(1, K_MAX + 1)), "drop")
     return fit_metrics(pred, GROUP + ["neighbors"]).select(*GROUP, "neighbors", "rmse", "rsq")
