@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordgap.functions.text import pad_school_id
-from ordgap.operators.gaps import GAPS, gap_table, unit_total_n
-from ordgap.operators.geocode import PLACE_COLUMNS, school_geocode
+from ordgap.operators.gaps import GAPS
+from ordgap.operators.geocode import PLACE_COLUMNS
 
 PANEL_COLUMNS = ["year", "state", "district_id", "school_id", "ncessch", "content", "grade",
                  "lat", "lon", "city", "cnty", "nmcnty", "cbsatype", "cbsa", "nmcbsa", "n",
@@ -99,15 +99,6 @@ def fill_coordinates(panel: DataFrame, direction: str = "down") -> DataFrame:
             .drop("_lat", "_lon"))
 
 
-def gap_panel_from_levels(levels: DataFrame, directory: DataFrame, locations: DataFrame,
-                          fill: bool = True) -> DataFrame:
-    """Wide geocoded panel from the level table (unsorted; sort at the sink)."""
-    raw = geocoded_gaps(gap_table(levels), school_geocode(directory, locations), unit_total_n(levels))
-    if not fill:
-        return raw
-    return fill_coordinates(raw).select(*PANEL_COLUMNS)
-
-
 def sort_panel(panel: DataFrame) -> DataFrame:
     return panel.orderBy(*[F.col(c).asc_nulls_last() for c in PANEL_ORDER])
 
@@ -149,6 +140,6 @@ def finite(c: str | Column) -> Column:
 
 __all__ = [
     "PANEL_COLUMNS", "LONG_KEYS", "PLACE_COLUMNS", "YEARS", "null_safe_join", "wave", "cohort",
-    "cohort_assignment", "geocoded_gaps", "fill_coordinates", "gap_panel_from_levels", "sort_panel",
+    "cohort_assignment", "geocoded_gaps", "fill_coordinates", "sort_panel",
     "unpivot_gaps", "strict_weighted_mean", "gap_panel_long", "finite",
 ]
