@@ -32,6 +32,12 @@ def test_a_restatement_in_another_file_replaces_the_levels(spark):
     assert first == [(1, 0.1), (2, 0.2), (3, 0.3), (4, 0.4)]
 
 
+def test_each_cell_is_searched_for_a_number_once(spark):
+    frame = spark.createDataFrame([_wa("results_2016-17.csv", 1, ["10%"] * 4)], SCHEMAS["wa_scores"])
+    plan = ingest_wa_levels(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9][0-9,]*") == 6  # four levels, the number of students and the grade
+
+
 def _levels(spark, cells):
     """cells: (school, group) -> shares of the four levels."""
     rows = [("WA", "1617", "D", "7", "S", school, "Math", group, None, j, 20.0, share)
