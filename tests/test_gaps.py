@@ -44,6 +44,8 @@ def test_missing_level_duplicates_and_null_grade(spark):
     assert g["OR"].school_id is None and g["OR"].grade is None
     dups = level_pivot_duplicates(lv).collect()
     assert [(d.state, d.student_group, d.performance_level, d.rows) for d in dups] == [("WA", "Econ Dis", 1, 2)]
+    plan = level_pivot_duplicates(lv)._jdf.queryExecution().optimizedPlan().toString()
+    assert "performance_level" not in plan.split("Aggregate [")[1].split("]")[0]  # a group has fewer rows than its levels
     pts = {(r.student_group, r.performance_level): r.cum_prop
            for r in paired_ecdf_points(lv).where("state = 'WA' and student_group = 'Hispanic'").collect()}
     assert pts[("Hispanic", 0)] == 0.0 and pts[("Hispanic", 2)] is None
