@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ordgap.operators.knn import fit_metrics, group_scales, knn_join, rank_weight_predictions
+from ordgap.operators.knn import fit_metrics, group_scales, knn_join, list_predictions, rank_weight_predictions, sweep_metrics
 
 
 def brute(train, query, k, sx, sy, exclude=False):
@@ -73,3 +73,17 @@ def test_rank_weights_and_metrics(spark):
     assert sorted(r.neighbors for r in dropped) == [1, 2, 3]
     m = fit_metrics(spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "v double, prediction double"), []).first()
     assert m.rsq is None and math.isclose(m.rmse, math.sqrt(0.5))
+
+
+def test_metrics_for_every_number_of_neighbours_equal_those_of_single_predictions(spark):
+    rnd = random.Random(3)
+    rows = [(g, rnd.gauss(0, 1), [rnd.gauss(0, 1) for _ in range(rnd.randint(1, 6))]) for g in "ab" for _ in range(40)]
+    rows += [("same", 0.1, [rnd.gauss(0, 1), 2.0]) for _ in range(3)] + [("one", 0.3, [0.7])]  # no correlation to measure
+    lists = spark.createDataFrame(rows, "grp string, v double, nb_v array<double>").repartition(3)
+    found, want = ({(r.grp, r.neighbors): r for r in df.collect()} for df in (
+        sweep_metrics(lists, ["grp"]), fit_metrics(list_predictions(lists, ["grp", "v"]), ["grp", "neighbors"])))
+    assert set(found) == set(want) and len(want) == 15
+    for key, r in want.items():
+        assert found[key].rows == r.rows and math.isclose(found[key].rmse, r.rmse, rel_tol=1e-12)
+        assert found[key].rsq is None if r.rsq is None else math.isclose(found[key].rsq, r.rsq, rel_tol=1e-9)
+    assert found["same", 1].rsq is None and found["a", 1].rsq is not None
