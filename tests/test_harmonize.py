@@ -3,8 +3,8 @@
 import datetime as dt
 import math
 
-from ordgap.operators.gaps import changed_gaps, gap_table
-from ordgap.operators.harmonize import LEVEL_COLUMNS, UNIT_KEYS, ingest_wa_levels
+from ordgap.operators.gaps import changed_gaps, gap_table, level_pivot_duplicates, unit_total_n
+from ordgap.operators.harmonize import LEVEL_COLUMNS, UNIT_KEYS, ingest_wa_levels, level_groups, level_table_from_sources
 from ordgap.sources.landing import SCHEMAS
 
 
@@ -59,3 +59,27 @@ def test_changed_vanished_new_and_infinite_gaps(spark):
     assert math.isclose(found["b"]["v_first"], v, abs_tol=1e-8) and found["b"]["v_current"] is None and found["b"]["change"] is None
     assert found["c"]["v_first"] is None and math.isclose(found["c"]["v_current"], v, abs_tol=1e-8)
     assert found["e"]["v_current"] == -math.inf and found["e"]["change"] is None
+
+
+def _ca(school, subgroup, shares, landed=1, n="20", grade="3", file="results_ca2017_all.txt"):
+    return (file, dt.datetime(2017, 9, landed), "01", "10000", school, "2", subgroup, grade, n, n, "2500", *reversed(shares))
+
+
+def test_a_group_is_one_row_and_gives_what_its_levels_give(spark):
+    t = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    x, y = ["40", "30", "20", "10"], ["20", "30", "30", "20"]
+    t["ca_scores"] = spark.createDataFrame([
+        _ca("0100001", "78", ["1", "2", "3", "4"]), _ca("0100001", "78", x, landed=2), _ca("0100001", "80", y), _ca("0100001", "1", ["*"] * 4),
+        _ca("0100002", "78", x), _ca("0100002", "80", ["20", "*", "30", "20"]), _ca("0100003", "80", y, n="5"), _ca("0000000", "80", y),
+        _ca("0100004", "78", x), _ca("0100004", "78", x, grade="03"), _ca("0100004", "80", y)], SCHEMAS["ca_scores"])
+    t["ca_subgroups"] = spark.createDataFrame([("a", "78", "Hispanic or Latino", "Ethnicity"), ("b", "80", "White", "Ethnicity"),
+                                               ("c", "1", "All Students", "All Students")], SCHEMAS["ca_subgroups"])
+    t["ca_entities"] = spark.createDataFrame([("0100001", "results_ca2017_entities.txt", "01", "10000", "D", "S", "7")], SCHEMAS["ca_entities"])
+    groups, levels = level_groups(t), level_table_from_sources(t)
+    assert groups.count() == 8 and levels.count() == 27
+    assert {(r["district"], r["school"], r["prop"]) for r in levels.where("school_id = '0100001' and student_group = 'Hispanic'").collect()} == {
+        ("D", "S", p) for p in (.4, .3, .2, .1)}
+    for result in (gap_table, level_pivot_duplicates, unit_total_n):
+        assert sorted(map(str, result(groups).collect())) == sorted(map(str, result(levels).collect()))
+    assert [r["school_id"] for r in gap_table(groups).collect()] == ["0100001"]  # the others lack a level or have one twice
+    assert level_pivot_duplicates(groups).count() == 4 and unit_total_n(groups).count() == 0
